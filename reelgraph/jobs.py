@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgraph.operators import catalogue, cleaning, console, dense_ids, feed, item_knn, recommend, user_knn
+from reelgraph.plans.layout import keyed_matrix_layout
+from reelgraph.plans.prepare import prepare_all
 from reelgraph.plans.prepared import Prepared, users_movies
+from reelgraph.sources.csv import read_table_csv
+from reelgraph.sources.jdbc import read_training_slice
 from reelgraph.sources.tables import Inputs, TableStore
 
 # ---------------------------------------------------------------- cleaning
@@ -382,3 +386,35 @@ def run_user_neighbours_for_requests(spark: SparkSession, data_dir: str, k: int
     p = Prepared(spark, data_dir)
     served = console.served_lines(console.parse_console_inputs(Inputs(spark, data_dir).rec_requests))
     return user_knn.neighbours_for_users(p.ratings, served.select("userId").distinct(), k, more_than)
+
+
+# ---------------------------------------------------------------- sources, layout and whole runs
+
+
+def ingest_csv(spark: SparkSession, csv_path: str, table: str) -> DataFrame:
+    """Read a raw table from CSV with its declared schema; malformed lines go to a quarantine table."""
+    rows, bad = read_table_csv(spark, csv_path, table)
+    TableStore(spark).write(f"{table}_csv_quarantine", bad)
+    return rows
+
+
+def database_training_slice(spark: SparkSession, url: str, table: str = "users_movies",
+                            below: int | None = item_knn.DEFAULT_BELOW, num_partitions: int = 8,
+                            properties: dict | None = None) -> DataFrame:
+    """The training slice read from a database table, columns and rows pruned at the source."""
+    return read_training_slice(spark, url, table, below, num_partitions, properties)
+
+
+def run_keyed_matrix_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the matrix clustered by user and by movie; return its rows once."""
+    by_user, _ = keyed_matrix_layout(Prepared(spark, data_dir).users_movies, TableStore(spark))
+    return by_user
+
+
+def run_prepare_all(spark: SparkSession, data_dir: str, k: int = user_knn.DEFAULT_K,
+                    more_than: int = user_knn.DEFAULT_MORE_THAN, store: TableStore | None = None,
+                    resume: bool = False) -> DataFrame:
+    """Run the whole preparation; one (table_name, row_count) row per written table."""
+    src = Inputs(spark, data_dir)
+    return prepare_all(spark, src.movies, src.ratings, src.tags, store or TableStore(spark),
+                       k=k, more_than=more_than, resume=resume)

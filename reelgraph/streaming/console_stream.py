@@ -33,17 +33,22 @@ _LINE_SCHEMA = ("request_id LONG, session_id LONG, seq INT, user_input STRING, "
                 "mode_input STRING, typed_at TIMESTAMP_NTZ, ended_before BOOLEAN")
 
 
-def _track_exit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Mark each line of a session that comes after the session's exit line."""
-    ended = bool(state.get[0]) if state.exists else False
-    lines = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    before = []
-    for text in lines["user_input"]:
-        before.append(ended)
-        if not ended and text == console.EXIT_LINE:
-            ended = True
-    state.update((ended,))
-    yield lines.assign(ended_before=before)
+def exit_tracker(exit_line: str = console.EXIT_LINE):
+    """The per-session state function: marks each line that comes after the session's exit line.
+
+    Built as a closure over plain values so it ships to Python workers by value.
+    """
+    def track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        ended = bool(state.get[0]) if state.exists else False
+        lines = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
+        before = []
+        for text in lines["user_input"]:
+            before.append(ended)
+            if not ended and text == exit_line:
+                ended = True
+        state.update((ended,))
+        yield lines.assign(ended_before=before)
+    return track
 
 
 def read_request_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -56,7 +61,7 @@ def read_request_stream(spark: SparkSession, source_dir: str, files_per_batch: i
 def with_exit_state(requests: DataFrame) -> DataFrame:
     """Stream of lines with ``ended_before``: the session had already exited before this line."""
     return requests.groupBy("session_id").applyInPandasWithState(
-        _track_exit, _LINE_SCHEMA, "ended BOOLEAN", "append", GroupStateTimeout.NoTimeout)
+        exit_tracker(), _LINE_SCHEMA, "ended BOOLEAN", "append", GroupStateTimeout.NoTimeout)
 
 
 def classify_stream_lines(lines: DataFrame) -> DataFrame:

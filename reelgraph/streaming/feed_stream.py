@@ -46,9 +46,13 @@ def ingest_rating_events(spark: SparkSession, source_dir: str, table_dir: str, c
                          dedupe_horizon: str = "7 days", files_per_batch: int | None = None,
                          available_now: bool = True) -> StreamingQuery:
     """Start the ingest stream: de-duplicated events appended to ``table_dir``."""
-    events = (read_feed_stream(spark, source_dir, files_per_batch)
-              .withWatermark("arrival_ts", dedupe_horizon)
-              .dropDuplicatesWithinWatermark(["event_id"]))
+    # Watermarks need a zoned timestamp; the zone cannot reorder arrivals by more than an hour.
+    feed_stream = read_feed_stream(spark, source_dir, files_per_batch)
+    columns = feed_stream.columns
+    events = (feed_stream.withColumn("_arrival", F.col("arrival_ts").cast("timestamp"))
+              .withWatermark("_arrival", dedupe_horizon)
+              .dropDuplicatesWithinWatermark(["event_id"])
+              .select(*columns))
     writer = (events.writeStream.format("parquet")
               .option("checkpointLocation", checkpoint_dir)
               .outputMode("append"))
