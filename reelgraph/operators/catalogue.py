@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.functions.columns import clean_title, epoch_seconds_to_ntz, release_year
+from reelgraph.operators.cleaning import DEDUPE_MOVIES_SQL
 
 GENRE_MAX_CHARS = 100
 
@@ -46,3 +47,30 @@ def title_dictionary(movies_index: DataFrame, movies_year_df: DataFrame) -> Data
     """(movies_ind, title): dense movie id to cleaned title, one row per indexed movie."""
     return (movies_index.join(movies_year_df.select("movieId", "title"), "movieId", "left")
             .select(F.col("ind").alias("movies_ind"), "title"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+_WITH_CLEAN_MOVIES = "WITH movies_clean AS (" + DEDUPE_MOVIES_SQL + ")\n"
+
+RELEASE_YEARS_SQL = _WITH_CLEAN_MOVIES + r"""
+SELECT movieId, CAST(coalesce(nullif(regexp_extract(title, '\((19[0-9]{2})\)', 1), ''),
+                              nullif(regexp_extract(title, '\((20[0-9]{2})\)', 1), '')) AS INT) AS pub_date
+FROM movies_clean
+"""
+
+CLEAN_TITLES_SQL = _WITH_CLEAN_MOVIES + r"""
+SELECT movieId, regexp_replace(nullif(title, ''), '\([^(]*$', '') AS title FROM movies_clean
+"""
+
+MOVIES_YEAR_SQL = _WITH_CLEAN_MOVIES + r"""
+SELECT movieId, regexp_replace(nullif(title, ''), '\([^(]*$', '') AS title,
+       CAST(coalesce(nullif(regexp_extract(title, '\((19[0-9]{2})\)', 1), ''),
+                     nullif(regexp_extract(title, '\((20[0-9]{2})\)', 1), '')) AS INT) AS pub_date
+FROM movies_clean
+"""
+
+MOVIES_GENRES_SQL = _WITH_CLEAN_MOVIES + """
+SELECT movieId, substring(g, 1, 100) AS genres
+FROM (SELECT movieId, unnest(string_split(genres, '|')) AS g FROM movies_clean WHERE genres IS NOT NULL)
+"""

@@ -132,3 +132,60 @@ def tag_length_violations(tags: DataFrame, max_chars: int = 100) -> DataFrame:
     return (tags.withColumn("chars", F.length("tag"))
             .where(F.col("chars") > max_chars)
             .select("userId", "movieId", "tag", "timestamp", F.col("chars").cast("int")))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+DEDUPE_MOVIES_SQL = """
+SELECT movieId, title, genres FROM (
+  SELECT *, row_number() OVER (PARTITION BY movieId
+                               ORDER BY title DESC NULLS LAST, genres DESC NULLS LAST) AS rn
+  FROM movies WHERE movieId IS NOT NULL) WHERE rn = 1
+"""
+
+DEDUPE_RATINGS_SQL = """
+SELECT userId, movieId, rating, "timestamp" FROM (
+  SELECT *, row_number() OVER (PARTITION BY userId, movieId
+                               ORDER BY "timestamp" DESC NULLS LAST, rating DESC) AS rn
+  FROM ratings WHERE movieId IS NOT NULL AND rating IS NOT NULL) WHERE rn = 1
+"""
+
+QUARANTINE_BAD_RATINGS_SQL = """
+SELECT userId, movieId, rating, "timestamp",
+       CASE WHEN movieId IS NULL THEN 'null_movie' ELSE 'null_rating' END AS reason
+FROM ratings WHERE movieId IS NULL OR rating IS NULL
+UNION ALL
+SELECT userId, movieId, rating, "timestamp", 'superseded' FROM (
+  SELECT *, row_number() OVER (PARTITION BY userId, movieId
+                               ORDER BY "timestamp" DESC NULLS LAST, rating DESC) AS rn
+  FROM ratings WHERE movieId IS NOT NULL AND rating IS NOT NULL)
+WHERE rn > 1
+"""
+
+KEY_VIOLATIONS_SQL = """
+SELECT 'movies' AS table_name, movieId AS key1, CAST(NULL AS BIGINT) AS key2, 'duplicate' AS reason, count(*) AS n
+FROM movies WHERE movieId IS NOT NULL GROUP BY movieId HAVING count(*) > 1
+UNION ALL
+SELECT 'movies', NULL, NULL, 'null', count(*) FROM movies WHERE movieId IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'ratings', userId, movieId, 'duplicate', count(*) FROM ratings
+WHERE userId IS NOT NULL AND movieId IS NOT NULL GROUP BY userId, movieId HAVING count(*) > 1
+UNION ALL
+SELECT 'ratings', NULL, NULL, 'null', count(*) FROM ratings
+WHERE userId IS NULL OR movieId IS NULL HAVING count(*) > 0
+"""
+
+REFERENTIAL_VIOLATIONS_SQL = """
+SELECT 'ratings' AS table_name, movieId, count(*) AS n FROM ratings
+WHERE movieId IS NOT NULL AND movieId NOT IN (SELECT movieId FROM movies WHERE movieId IS NOT NULL) GROUP BY movieId
+UNION ALL
+SELECT 'tags', movieId, count(*) FROM tags
+WHERE movieId IS NOT NULL AND movieId NOT IN (SELECT movieId FROM movies WHERE movieId IS NOT NULL) GROUP BY movieId
+UNION ALL
+SELECT 'rating_events', movieId, count(*) FROM rating_events
+WHERE movieId IS NOT NULL AND movieId NOT IN (SELECT movieId FROM movies WHERE movieId IS NOT NULL) GROUP BY movieId
+"""
+
+TAG_LENGTH_VIOLATIONS_SQL = """
+SELECT userId, movieId, tag, "timestamp", CAST(length(tag) AS INT) AS chars FROM tags WHERE length(tag) > 100
+"""

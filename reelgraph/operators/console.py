@@ -72,3 +72,22 @@ def answer_lines(served: DataFrame, by_items: DataFrame, by_users: DataFrame) ->
     users = served.where(F.col("mode") == "users").join(by_users, "userId")
     cols = ["request_id", "userId", "mode", "pos", "movies_ind", "title"]
     return items.select(*cols).unionByName(users.select(*cols))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+PARSE_CONSOLE_INPUTS_SQL = r"""
+WITH ex AS (SELECT session_id, min(seq) AS exit_seq FROM rec_requests WHERE user_input = '0' GROUP BY session_id),
+p AS (
+  SELECT r.*, ex.exit_seq,
+         TRY_CAST(nullif(regexp_extract(user_input, '^[ \t\r\n]*([+-]?[0-9]+)[ \t\r\n]*$', 1), '') AS BIGINT) AS uid
+  FROM rec_requests r LEFT JOIN ex USING (session_id)),
+s AS (
+  SELECT *, CASE WHEN seq = exit_seq THEN 'exit' WHEN seq > exit_seq THEN 'after_exit'
+                 WHEN uid IS NOT NULL THEN 'served' ELSE 'rejected' END AS status
+  FROM p)
+SELECT request_id, session_id, seq, status,
+       CASE WHEN status = 'served' THEN uid END AS user_id,
+       CASE WHEN status = 'served' THEN CASE WHEN mode_input = '1' THEN 'items' ELSE 'users' END END AS mode
+FROM s
+"""

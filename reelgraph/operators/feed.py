@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelgraph.functions.columns import normalised_action, ntz_to_epoch_seconds
+from reelgraph.operators.cleaning import DEDUPE_RATINGS_SQL
 
 VALID_ACTIONS = ("rate", "update", "remove")
 
@@ -75,3 +76,31 @@ def apply_latest(ratings: DataFrame, latest: DataFrame) -> DataFrame:
 def upsert_rating_events(ratings: DataFrame, events: DataFrame) -> DataFrame:
     """(userId, movieId, rating, timestamp): cleaned export merged with the change feed."""
     return apply_latest(ratings, latest_valid_events(events))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+QUARANTINE_BAD_EVENTS_SQL = """
+SELECT event_id, userId, movieId, action, reason FROM (
+  SELECT *, CASE WHEN userId IS NULL OR movieId IS NULL THEN 'null_key'
+                 WHEN action IS NULL OR lower(trim(action)) NOT IN ('rate', 'update', 'remove') THEN 'bad_action'
+                 WHEN lower(trim(action)) <> 'remove' AND rating IS NULL THEN 'null_rating' END AS reason
+  FROM (SELECT * FROM rating_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY arrival_ts) = 1))
+WHERE reason IS NOT NULL
+"""
+
+UPSERT_RATING_EVENTS_SQL = """
+WITH ratings_clean AS (""" + DEDUPE_RATINGS_SQL + """),
+valid AS (
+  SELECT *, lower(trim(action)) AS act FROM rating_events
+  WHERE userId IS NOT NULL AND movieId IS NOT NULL
+    AND lower(trim(action)) IN ('rate', 'update', 'remove')
+    AND (rating IS NOT NULL OR lower(trim(action)) = 'remove')),
+last AS (
+  SELECT * FROM valid
+  QUALIFY row_number() OVER (PARTITION BY userId, movieId ORDER BY event_ts DESC, event_id DESC) = 1)
+SELECT r.userId, r.movieId, r.rating, r."timestamp" FROM ratings_clean r
+WHERE NOT EXISTS (SELECT 1 FROM last l WHERE l.userId = r.userId AND l.movieId = r.movieId)
+UNION ALL
+SELECT userId, movieId, rating, CAST(floor(epoch_us(event_ts) / 1000000) AS INTEGER) FROM last WHERE act <> 'remove'
+"""

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelgraph.operators.cleaning import DEDUPE_RATINGS_SQL
 from reelgraph.operators.pairs import DEFAULT_BLOCK_ROWS, blocked_join, mirror, self_pairs
 
 DEFAULT_MORE_THAN = 4000
@@ -117,3 +118,30 @@ def neighbours_for_users(ratings: DataFrame, users: DataFrame, k: int = DEFAULT_
               .where((F.col("s1") * F.col("s2")) != 0)
               .select("userId1", "userId2", (F.col("num") / (F.col("s1") * F.col("s2"))).alias("similarity")))
     return top_k_neighbours(scored, k)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
+
+USER_SIMILARITY_SQL = """
+WITH ratings_clean AS (""" + DEDUPE_RATINGS_SQL + """),
+norms AS (SELECT userId, sum(rating * rating) AS s, count(*) AS n FROM ratings_clean GROUP BY userId),
+act AS (SELECT r.* FROM ratings_clean r JOIN norms USING (userId) WHERE norms.n > 4000),
+num AS (SELECT a.userId AS userId1, b.userId AS userId2, sum(a.rating * b.rating) AS num
+        FROM act a JOIN act b ON a.movieId = b.movieId AND a.rating = b.rating AND a.userId <> b.userId
+        GROUP BY 1, 2)
+SELECT userId1, userId2, num / (n1.s * n2.s) AS similarity
+FROM num JOIN norms n1 ON n1.userId = userId1 JOIN norms n2 ON n2.userId = userId2
+WHERE n1.s * n2.s <> 0
+"""
+
+USERS_RELATION_SQL = """
+SELECT userId1, userId2, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY userId1 ORDER BY similarity DESC, userId2) AS r
+  FROM (""" + USER_SIMILARITY_SQL + """)) WHERE r <= 10
+"""
+
+USER_RATING_COUNTS_SQL = ("WITH ratings_clean AS (" + DEDUPE_RATINGS_SQL + ")\n"
+                          "SELECT userId, count(*) AS s FROM ratings_clean GROUP BY userId")
+
+USER_SQUARED_NORMS_SQL = ("WITH ratings_clean AS (" + DEDUPE_RATINGS_SQL + ")\n"
+                          "SELECT userId, sum(rating * rating) AS s FROM ratings_clean GROUP BY userId")
