@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgraph.operators import catalogue, cleaning, console, dense_ids, feed, item_knn, recommend, user_knn
+from reelgraph.operators import approx, catalogue, cleaning, console, dense_ids, feed, item_knn, recommend, user_knn
 from reelgraph.plans.layout import keyed_matrix_layout
 from reelgraph.plans.prepare import prepare_all
 from reelgraph.plans.prepared import Prepared, users_movies
@@ -418,3 +418,16 @@ def run_prepare_all(spark: SparkSession, data_dir: str, k: int = user_knn.DEFAUL
     src = Inputs(spark, data_dir)
     return prepare_all(spark, src.movies, src.ratings, src.tags, store or TableStore(spark),
                        k=k, more_than=more_than, resume=resume)
+
+
+# ---------------------------------------------------------------- approximate neighbours
+
+
+def run_approx_users_relation(spark: SparkSession, data_dir: str, k: int = user_knn.DEFAULT_K,
+                              more_than: int = user_knn.DEFAULT_MORE_THAN) -> DataFrame:
+    return approx.approx_users_relation(Prepared(spark, data_dir).ratings, k, more_than)
+
+
+def run_approx_item_neighbours(spark: SparkSession, data_dir: str, below: int | None = None,
+                               k: int = item_knn.DEFAULT_NEIGHBOURS) -> DataFrame:
+    return approx.approx_item_neighbours(_train(Prepared(spark, data_dir), below), k)

@@ -27,7 +27,6 @@ size allows.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,51 +74,33 @@ def biases_table(mu: float, bu: DataFrame, bi: DataFrame) -> DataFrame:
 
 
 def fit_biases(train: DataFrame, epochs: int = DEFAULT_EPOCHS, reg_user: float = DEFAULT_REG_USER,
-               reg_item: float = DEFAULT_REG_ITEM,
-               checkpoint_every: int = 5) -> tuple[float, DataFrame, DataFrame]:
+               reg_item: float = DEFAULT_REG_ITEM) -> tuple[float, DataFrame, DataFrame]:
     """Alternating least-squares baselines; returns ``(mu, (userID, bu), (itemID, bi))``.
 
-    Each pass's biases are cached and materialised before the next pass reads
-    them; every ``checkpoint_every`` epochs (and at the end) they are also
-    checkpointed to the shared checkpoint folder, which bounds the lineage a
-    lost executor would have to replay.
+    The slice and every pass's biases are checkpointed to the shared
+    checkpoint folder.  That keeps each pass's plan one join and one aggregate
+    deep (nested adaptive plans otherwise grow with every pass) and bounds what
+    a lost executor has to recompute.
     """
-    spark = train.sparkSession
-    ensure_checkpoint_dir(spark)
-    slice_ = train.select("userID", "itemID", "rating").persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(train.sparkSession)
+    slice_ = train.select("userID", "itemID", "rating").checkpoint(eager=True)
     mu = global_mean(slice_)
-    held: list[DataFrame] = []
-
-    def settle(df: DataFrame, cut: bool) -> DataFrame:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        if cut:
-            df = df.checkpoint(eager=True)
-        else:
-            df.count()
-        held.append(df)
-        return df
-
     bu = None
     bi = None
-    for epoch in range(epochs):
-        cut = (epoch + 1) % checkpoint_every == 0 or epoch == epochs - 1
+    for _ in range(epochs):
         with_bu = slice_.withColumn("bu", F.lit(0.0)) if bu is None else slice_.join(bu, "userID")
-        bi = settle(with_bu.groupBy("itemID")
-                    .agg((F.sum(F.col("rating") - F.lit(mu) - F.col("bu"))
-                          / (F.lit(float(reg_item)) + F.count(F.lit(1)))).alias("bi")), cut)
-        bu = settle(slice_.join(bi, "itemID")
-                    .groupBy("userID")
-                    .agg((F.sum(F.col("rating") - F.lit(mu) - F.col("bi"))
-                          / (F.lit(float(reg_user)) + F.count(F.lit(1)))).alias("bu")), cut)
+        bi = (with_bu.groupBy("itemID")
+              .agg((F.sum(F.col("rating") - F.lit(mu) - F.col("bu"))
+                    / (F.lit(float(reg_item)) + F.count(F.lit(1)))).alias("bi"))
+              .checkpoint(eager=True))
+        bu = (slice_.join(bi, "itemID")
+              .groupBy("userID")
+              .agg((F.sum(F.col("rating") - F.lit(mu) - F.col("bi"))
+                    / (F.lit(float(reg_user)) + F.count(F.lit(1)))).alias("bu"))
+              .checkpoint(eager=True))
     if bi is None:
         bi = slice_.select("itemID").distinct().withColumn("bi", F.lit(0.0))
         bu = slice_.select("userID").distinct().withColumn("bu", F.lit(0.0))
-    else:
-        # Everything but the returned (checkpointed) tables can go.
-        for df in held:
-            if df is not bi and df is not bu:
-                df.unpersist()
-    slice_.unpersist()
     return mu, bu, bi
 
 
