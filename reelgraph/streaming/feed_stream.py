@@ -8,10 +8,14 @@
   (``max`` over ``(event_ts, event_id)``), quarantines invalid events and
   refreshes the per-user statistics of the users it touched.
 
-Repeated deliveries share an ``event_id``.  The ingest job drops them with
-``dropDuplicatesWithinWatermark`` on the arrival time, which is non-decreasing
-in the feed, so the de-duplication state only spans ``dedupe_horizon`` of
-arrivals; lateness of ``event_ts`` plays no part and nothing is dropped for it.
+Repeated deliveries share an ``event_id``.  The ingest job drops them with a
+streaming ``dropDuplicates`` on ``event_id`` and **no watermark**: a watermark
+would make Spark discard every record older than it, and a copy may arrive at
+any time, so the seen-id state is kept for the life of the checkpoint.  That
+state is one key per event, hash-partitioned over
+``spark.sql.shuffle.partitions`` state partitions; on a cluster use the RocksDB
+state store provider so it lives on disk rather than in executor heaps.
+Lateness of ``event_ts`` plays no part and nothing is dropped for it.
 The merge is order-insensitive and idempotent (a max), so an out-of-order
 event, a repeated delivery or a micro-batch replayed after a restart cannot
 change the result.  State tables are written as new committed versions per
@@ -43,16 +47,13 @@ def read_feed_stream(spark: SparkSession, source_dir: str, files_per_batch: int
 
 
 def ingest_rating_events(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                         dedupe_horizon: str = "7 days", files_per_batch: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
-    """Start the ingest stream: de-duplicated events appended to ``table_dir``."""
-    # Watermarks need a zoned timestamp; the zone cannot reorder arrivals by more than an hour.
-    feed_stream = read_feed_stream(spark, source_dir, files_per_batch)
-    columns = feed_stream.columns
-    events = (feed_stream.withColumn("_arrival", F.col("arrival_ts").cast("timestamp"))
-              .withWatermark("_arrival", dedupe_horizon)
-              .dropDuplicatesWithinWatermark(["event_id"])
-              .select(*columns))
+                         files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start the ingest stream: de-duplicated events appended to ``table_dir``.
+
+    The first delivery of each ``event_id`` is appended once; later copies,
+    however late, are dropped by the checkpointed seen-id state.
+    """
+    events = read_feed_stream(spark, source_dir, files_per_batch).dropDuplicates(["event_id"])
     writer = (events.writeStream.format("parquet")
               .option("checkpointLocation", checkpoint_dir)
               .outputMode("append"))
