@@ -18,15 +18,18 @@ dense user ids, or all rows when ``below`` is None):
 * neighbours rank every other trained item by similarity, unrelated items
   counting as 0, ties by smaller item id.
 
-Each bias pass is one scan of the (cached) slice joined with the other side's
-biases, and the new biases are checkpointed so 20 passes never build a
-20-deep plan.  Bias tables are keyed by item or user and are small next to the
-slice; the join is left to Spark, which broadcasts them when their measured
-size allows.
+Each bias pass is one scan of the slice joined with the other side's biases,
+and the new biases are checkpointed so 20 passes never build a 20-deep plan.
+The slice is shuffled **once**, by user, and kept partitioned that way: the
+item pass joins it with the user biases by shuffling only the (much smaller)
+user-bias table, then ships partial per-item sums; the user pass joins the
+item biases by broadcast when their row count proves them small (else by a
+shuffle join) and aggregates per user without another exchange.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,11 +53,6 @@ def training_slice(users_movies: DataFrame, below: int | None = DEFAULT_BELOW) -
     return rows.select(F.col("users_ind").alias("userID"), F.col("movies_ind").alias("itemID"), "rating")
 
 
-def global_mean(train: DataFrame) -> float:
-    """Mean rating of the slice: one scalar, read once."""
-    return train.agg(F.avg("rating").alias("mu")).first()["mu"]
-
-
 def baseline_biases(train: DataFrame, epochs: int = DEFAULT_EPOCHS, reg_user: float = DEFAULT_REG_USER,
                     reg_item: float = DEFAULT_REG_ITEM) -> DataFrame:
     """(kind, id, value): one ``global`` row (id null), then one row per slice user and item."""
@@ -82,28 +80,51 @@ def fit_biases(train: DataFrame, epochs: int = DEFAULT_EPOCHS, reg_user: float =
     deep (nested adaptive plans otherwise grow with every pass) and bounds what
     a lost executor has to recompute.
     """
-    ensure_checkpoint_dir(train.sparkSession)
+    spark = train.sparkSession
+    ensure_checkpoint_dir(spark)
     slice_ = train.select("userID", "itemID", "rating").checkpoint(eager=True)
-    mu = global_mean(slice_)
+    stats = slice_.agg(F.avg("rating").alias("mu"), F.count_distinct("itemID").alias("items")).first()
+    mu = stats["mu"]
+    # Cached blocks lost with an executor are rebuilt from the reliable checkpoint above.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_user = slice_.repartition(parts, "userID").persist(StorageLevel.MEMORY_AND_DISK)
+    item_join = F.broadcast if fits_broadcast(spark, stats["items"], ITEM_BIAS_ROW_BYTES) else (lambda df: df)
     bu = None
     bi = None
     for _ in range(epochs):
-        with_bu = slice_.withColumn("bu", F.lit(0.0)) if bu is None else slice_.join(bu, "userID")
+        with_bu = by_user.withColumn("bu", F.lit(0.0)) if bu is None else by_user.join(bu, "userID")
         bi = (with_bu.groupBy("itemID")
               .agg((F.sum(F.col("rating") - F.lit(mu) - F.col("bu"))
                     / (F.lit(float(reg_item)) + F.count(F.lit(1)))).alias("bi"))
               .checkpoint(eager=True))
-        bu = (slice_.join(bi, "itemID")
+        bu = (by_user.join(item_join(bi), "itemID")
               .groupBy("userID")
               .agg((F.sum(F.col("rating") - F.lit(mu) - F.col("bi"))
                     / (F.lit(float(reg_user)) + F.count(F.lit(1)))).alias("bu"))
               .checkpoint(eager=True))
+    by_user.unpersist()
     if bi is None:
         bi = slice_.select("itemID").distinct().withColumn("bi", F.lit(0.0))
         bu = slice_.select("userID").distinct().withColumn("bu", F.lit(0.0))
     return mu, bu, bi
 
 
+# An (itemID INT, bi DOUBLE) row in a broadcast hash relation, with its hash-table overhead.
+ITEM_BIAS_ROW_BYTES = 64
+
+
+_SIZE_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
+               "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
+
+
+def fits_broadcast(spark, rows: int, row_bytes: int) -> bool:
+    """True when ``rows`` rows of ``row_bytes`` fit under the session's broadcast threshold."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    digits = limit.lstrip("-0123456789")
+    limit_bytes = int(limit[:len(limit) - len(digits)]) * _SIZE_UNITS[digits.strip()]
+    return limit_bytes > 0 and rows * row_bytes <= limit_bytes
+
+
 def residuals(train: DataFrame, mu: float, bu: DataFrame, bi: DataFrame) -> DataFrame:
     """(userID, itemID, residual) = rating - mu - b_u - b_i for every slice row."""
     return (train.join(bu, "userID").join(bi, "itemID")
