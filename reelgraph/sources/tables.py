@@ -183,6 +183,20 @@ class TableStore:
         fs.create(marker, False).close()
         return self.spark.read.parquet(path)
 
+    def parts(self, name: str, before: str | None = None) -> list[str]:
+        """One committed folder per tag of an append-only table, in tag order.
+
+        Parts are versions written with a ``tag``; when a tag was written more
+        than once (a replayed micro-batch), the newest committed folder wins.
+        ``before`` keeps only tags that sort before it.
+        """
+        newest: dict[str, str] = {}
+        for v in self._versions(name):
+            pieces = v.split(".", 2)
+            if len(pieces) == 3 and (before is None or pieces[2] < before):
+                newest[pieces[2]] = f"{self.root}/{name}/{v}"
+        return [newest[t] for t in sorted(newest)]
+
     def committed_paths(self, name: str) -> list[str]:
         """Every committed version folder of ``name``, oldest first."""
         return [f"{self.root}/{name}/{v}" for v in self._versions(name)]

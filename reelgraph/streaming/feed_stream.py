@@ -3,10 +3,14 @@
 * :func:`ingest_rating_events` -- the feed as a stream with its declared schema,
   repeated deliveries dropped, late records kept, appended exactly once to an
   events table (file sink + checkpoint).
-* :func:`merge_rating_events` -- keeps the current ratings up to date: each
-  micro-batch folds its valid events into the per-pair *latest event* table
-  (``max`` over ``(event_ts, event_id)``), quarantines invalid events and
-  refreshes the per-user statistics of the users it touched.
+* :func:`merge_rating_events` -- keeps the current ratings up to date.  Each
+  micro-batch only *appends*: its per-pair latest valid events (``max`` over
+  ``(event_ts, event_id)``), its quarantined events, and per-user changes of
+  rating count and squared norm, worked out from each touched pair's state
+  before the batch.  Readers fold the parts: the current ratings are the
+  export overlaid with the max over all event parts; the statistics are the
+  export's plus the sum of all deltas.  No batch rewrites state it did not
+  touch, so a batch costs what it carries, not what the stream has seen.
 
 Repeated deliveries share an ``event_id``.  The ingest job drops them with a
 streaming ``dropDuplicates`` on ``event_id`` and **no watermark**: a watermark
@@ -18,10 +22,11 @@ state store provider so it lives on disk rather than in executor heaps.
 Lateness of ``event_ts`` plays no part and nothing is dropped for it.
 The merge is order-insensitive and idempotent (a max), so an out-of-order
 event, a repeated delivery or a micro-batch replayed after a restart cannot
-change the result.  State tables are written as new committed versions per
-micro-batch (see :class:`reelgraph.sources.tables.TableStore`), so a batch that
-dies mid-write leaves nothing visible and its replay starts from the last
-committed version.
+change the result.  Every part is a committed version tagged with its batch id (see
+:class:`reelgraph.sources.tables.TableStore`): a batch that dies mid-write
+leaves nothing visible, and a replayed batch writes the same parts again under
+the same tag, of which readers keep one -- deltas are computed against parts of
+*earlier* tags only, so a replay cannot count a change twice.
 """
 
 from __future__ import annotations
@@ -33,9 +38,11 @@ from pyspark.sql.streaming import StreamingQuery
 from reelgraph.operators import feed, user_knn
 from reelgraph.sources.tables import RATING_EVENTS_SCHEMA, TableStore
 
-LATEST_TABLE = "rating_events_latest"
-QUARANTINE_TABLE = "rating_events_quarantine"
-STATS_TABLE = "user_stats"
+LATEST_PARTS = "rating_events_latest"
+QUARANTINE_PARTS = "rating_events_quarantine"
+STATS_DELTAS = "user_stats_deltas"
+
+_EVENT = ("event_ts", "event_id", "removed", "rating", "timestamp")
 
 
 def read_feed_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -61,33 +68,63 @@ def ingest_rating_events(spark: SparkSession, source_dir: str, table_dir: str, c
     return writer.start(table_dir)
 
 
+def fold_latest(parts: DataFrame) -> DataFrame:
+    """Per (userId, movieId) the deciding event over any number of event parts (partial-aggregated)."""
+    return (parts.groupBy("userId", "movieId").agg(F.max(F.struct(*_EVENT)).alias("e"))
+            .select("userId", "movieId", *[f"e.{c}" for c in _EVENT]))
+
+
+def stats_deltas(export: DataFrame, previous: DataFrame | None, fresh: DataFrame) -> DataFrame:
+    """(userId, n, s): change of each touched user's rating count and squared norm.
+
+    A touched pair's state before the batch is its latest earlier event, else
+    its exported row, else nothing; after the batch it is the later of that
+    event and the batch's own.  Only pairs the batch touches are looked up.
+    """
+    keys = ["userId", "movieId"]
+    pairs = fresh.select(*keys)
+    new = fresh.select(*keys, F.struct(*_EVENT).alias("f"))
+    exported = (export.join(pairs, keys, "left_semi")
+                .select(*keys, F.col("rating").alias("x_rating")))
+    rows = new.join(exported, keys, "left")
+    if previous is not None:
+        rows = rows.join(previous.select(*keys, F.struct(*_EVENT).alias("p")), keys, "left")
+    else:
+        rows = rows.withColumn("p", F.lit(None).cast(new.schema["f"].dataType))
+    after = F.greatest(F.col("p"), F.col("f"))
+    had_event = F.col("p").isNotNull()
+    old_present = F.when(had_event, ~F.col("p.removed")).otherwise(F.col("x_rating").isNotNull())
+    old_rating = F.when(had_event, F.col("p.rating")).otherwise(F.col("x_rating"))
+    new_present = ~after["removed"]
+
+    def square(present: F.Column, r: F.Column) -> F.Column:
+        return F.when(present, r * r).otherwise(F.lit(0.0))
+
+    return (rows.select(
+                "userId",
+                (new_present.cast("long") - old_present.cast("long")).alias("dn"),
+                (square(new_present, after["rating"]) - square(old_present, old_rating)).alias("ds"))
+            .groupBy("userId").agg(F.sum("dn").alias("n"), F.sum("ds").alias("s")))
+
+
 def merge_batch(store: TableStore, export: DataFrame, batch: DataFrame, batch_id: int) -> None:
-    """Fold one micro-batch of raw events into the latest-event, quarantine and statistics tables."""
+    """Append one micro-batch's latest events, quarantined events and statistics deltas."""
+    spark = batch.sparkSession
     tag = f"b{batch_id:012d}"
     batch = batch.persist()
-    fresh = feed.latest_valid_events(batch)
-    if store.exists(LATEST_TABLE):
-        previous = store.read(LATEST_TABLE)
-        union = previous.unionByName(fresh)
-        best = F.max(F.struct("event_ts", "event_id", "removed", "rating", "timestamp")).alias("e")
-        latest = union.groupBy("userId", "movieId").agg(best).select(
-            "userId", "movieId", "e.removed", "e.rating", "e.timestamp", "e.event_ts", "e.event_id")
-    else:
-        latest = fresh
-    latest = store.write(LATEST_TABLE, latest, tag=tag)
-    store.write(QUARANTINE_TABLE, feed.quarantine_bad_events(batch).withColumn("batch_id", F.lit(batch_id)), tag=tag)
-
-    # Refresh statistics only for users whose ratings this batch touched.
-    touched = fresh.select("userId").distinct()
-    current_touched = feed.apply_latest(export.join(touched, "userId", "left_semi"),
-                                        latest.join(touched, "userId", "left_semi"))
-    recomputed = user_knn.user_stats(current_touched)
-    if store.exists(STATS_TABLE):
-        base = store.read(STATS_TABLE)
-    else:
-        base = user_knn.user_stats(export)
-    stats = base.join(touched, "userId", "left_anti").unionByName(recomputed)
-    store.write(STATS_TABLE, stats, tag=tag)
+    fresh = feed.latest_valid_events(batch).persist()
+    earlier = store.parts(LATEST_PARTS, before=tag)
+    previous = None
+    if earlier:
+        touched = spark.read.parquet(*earlier).join(fresh.select("userId", "movieId"), ["userId", "movieId"],
+                                                    "left_semi")
+        previous = fold_latest(touched)
+    deltas = stats_deltas(export, previous, fresh)
+    store.write(STATS_DELTAS, deltas, tag=tag)
+    store.write(QUARANTINE_PARTS, feed.quarantine_bad_events(batch).withColumn("batch_id", F.lit(batch_id)), tag=tag)
+    # The events part goes last: a later batch treats a committed part as applied.
+    store.write(LATEST_PARTS, fresh, tag=tag)
+    fresh.unpersist()
     batch.unpersist()
 
 
@@ -103,14 +140,24 @@ def merge_rating_events(spark: SparkSession, export: DataFrame, source_dir: str,
     return writer.start()
 
 
+def _read_parts(store: TableStore, name: str) -> DataFrame | None:
+    paths = store.parts(name)
+    return store.spark.read.parquet(*paths) if paths else None
+
+
 def current_ratings(store: TableStore, export: DataFrame) -> DataFrame:
-    """Current ratings: the export overlaid with the newest committed latest-event table."""
-    if not store.exists(LATEST_TABLE):
+    """Current ratings: the export overlaid with the deciding event of every pair the feed touched."""
+    parts = _read_parts(store, LATEST_PARTS)
+    if parts is None:
         return export.select("userId", "movieId", "rating", "timestamp")
-    return feed.apply_latest(export, store.read(LATEST_TABLE))
+    return feed.apply_latest(export, fold_latest(parts))
 
 
 def current_user_stats(store: TableStore, export: DataFrame) -> DataFrame:
-    """(userId, n, s) of users with at least one current rating."""
-    stats = store.read(STATS_TABLE) if store.exists(STATS_TABLE) else user_knn.user_stats(export)
+    """(userId, n, s) of users with at least one current rating: the export's plus every delta."""
+    stats = user_knn.user_stats(export)
+    deltas = _read_parts(store, STATS_DELTAS)
+    if deltas is not None:
+        stats = (stats.unionByName(deltas.select("userId", "n", "s"))
+                 .groupBy("userId").agg(F.sum("n").alias("n"), F.sum("s").alias("s")))
     return stats.where(F.col("n") > 0).select("userId", F.col("n").cast("bigint"), F.col("s").cast("double"))
