@@ -2,53 +2,35 @@
 
 Lines arrive in typing order.  A session ends at its first line that is
 exactly ``"0"``; lines after it give nothing, even when they arrive in a later
-micro-batch, so the exit is per-session state kept by
-``applyInPandasWithState`` (checkpointed with the stream).  Each micro-batch's
-served lines are answered from prepared tables fixed when the stream starts
-(the matrix, dictionaries, the fitted item model and the user graph), so every
-requested user's list is computed once per batch and joined to its requests.
-
-Answers of a batch are written as their own committed version; a batch
-replayed after a restart writes the same rows again, and readers keep one
-copy per ``(request_id, pos)``, so nothing is lost or repeated.
+micro-batch.  That per-session state is an append-only table of exit
+positions: each micro-batch reads the exits committed by *earlier* batches
+(one row per exited session, min-folded), marks its own lines that come after
+one, and appends the exits it found itself.  Everything stays in DataFrame
+operations -- a session's lines are never gathered into one group or one
+Python worker, however many there are.
+
+Each micro-batch's served lines are answered from prepared tables fixed when
+the stream starts (the matrix, dictionaries, the fitted item model and the user
+graph), so every requested user's list is computed once per batch and joined
+to its requests.  Answers, rejections and exits of a batch are written as
+committed versions tagged with the batch id, exits last; a batch replayed
+after a restart sees the same earlier exits and writes the same rows again,
+and readers keep one copy per ``(request_id, pos)``, so nothing is lost or
+repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reelgraph.operators import console, recommend
 from reelgraph.sources.tables import REC_REQUESTS_SCHEMA, TableStore
 
 ANSWERS_TABLE = "console_answers_stream"
 REJECTED_TABLE = "console_rejected_stream"
-
-_LINE_SCHEMA = ("request_id LONG, session_id LONG, seq INT, user_input STRING, "
-                "mode_input STRING, typed_at TIMESTAMP_NTZ, ended_before BOOLEAN")
-
-
-def exit_tracker(exit_line: str = console.EXIT_LINE):
-    """The per-session state function: marks each line that comes after the session's exit line.
-
-    Built as a closure over plain values so it ships to Python workers by value.
-    """
-    def track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        ended = bool(state.get[0]) if state.exists else False
-        lines = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-        before = []
-        for text in lines["user_input"]:
-            before.append(ended)
-            if not ended and text == exit_line:
-                ended = True
-        state.update((ended,))
-        yield lines.assign(ended_before=before)
-    return track
+EXITS_TABLE = "console_exits_stream"
 
 
 def read_request_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -58,23 +40,40 @@ def read_request_stream(spark: SparkSession, source_dir: str, files_per_batch: i
     return reader.parquet(source_dir)
 
 
-def with_exit_state(requests: DataFrame) -> DataFrame:
-    """Stream of lines with ``ended_before``: the session had already exited before this line."""
-    return requests.groupBy("session_id").applyInPandasWithState(
-        exit_tracker(), _LINE_SCHEMA, "ended BOOLEAN", "append", GroupStateTimeout.NoTimeout)
+def earlier_exits(store: TableStore, tag: str) -> DataFrame | None:
+    """(session_id, prev_exit): exit positions committed by batches tagged before ``tag``."""
+    paths = store.parts(EXITS_TABLE, before=tag)
+    if not paths:
+        return None
+    return (store.spark.read.parquet(*paths)
+            .groupBy("session_id").agg(F.min("exit_seq").alias("prev_exit")))
+
+
+def classify_stream_lines(lines: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """Status per line of one batch, given the exits of earlier batches."""
+    parsed = console.parse_console_inputs(lines)
+    if previous is None:
+        return parsed
+    prev = previous.join(lines.select("session_id").distinct(), "session_id", "left_semi")
+    after = F.col("prev_exit").isNotNull() & (F.col("seq") > F.col("prev_exit"))
+    status = F.when(after, F.lit("after_exit")).otherwise(F.col("status"))
+    served = F.col("status") == "served"
+    return (parsed.join(prev, "session_id", "left")
+            .withColumn("status", status)
+            .select("request_id", "session_id", "seq", "status",
+                    F.when(served, F.col("user_id")).alias("user_id"),
+                    F.when(served, F.col("mode")).alias("mode"),
+                    F.when(F.col("status") == "rejected", F.col("reason")).alias("reason")))
 
 
-def classify_stream_lines(lines: DataFrame) -> DataFrame:
-    """Status per line, given the exit state carried from earlier batches."""
-    uid_status = console.parse_console_inputs(lines.drop("ended_before"))
-    flags = lines.select("request_id", "ended_before")
-    status = (F.when(F.col("ended_before"), "after_exit")
-              .otherwise(F.col("status")))
-    return (uid_status.join(flags, "request_id")
-            .withColumn("status", status)
-            .withColumn("user_id", F.when(F.col("status") == "served", F.col("user_id")))
-            .withColumn("mode", F.when(F.col("status") == "served", F.col("mode")))
-            .withColumn("reason", F.when(F.col("status") == "rejected", F.col("reason"))))
+def new_exits(lines: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """(session_id, exit_seq) of sessions whose first exit line is in this batch."""
+    found = console.exit_positions(lines)
+    if previous is None:
+        return found
+    return (found.join(previous, "session_id", "left")
+            .where(F.col("prev_exit").isNull() | (F.col("exit_seq") < F.col("prev_exit")))
+            .select("session_id", "exit_seq"))
 
 
 class PreparedServing:
@@ -101,18 +100,22 @@ class PreparedServing:
 
 def serve_batch(store: TableStore, serving: PreparedServing, lines: DataFrame, batch_id: int) -> None:
     tag = f"b{batch_id:012d}"
-    parsed = classify_stream_lines(lines).persist()
+    lines = lines.persist()
+    previous = earlier_exits(store, tag)
+    parsed = classify_stream_lines(lines, previous).persist()
     store.write(REJECTED_TABLE, parsed.where(F.col("status") == "rejected")
                 .select("request_id", "session_id", "seq", "reason"), tag=tag)
     store.write(ANSWERS_TABLE, serving.answer(parsed), tag=tag)
+    store.write(EXITS_TABLE, new_exits(lines, previous), tag=tag)
     parsed.unpersist()
+    lines.unpersist()
 
 
 def serve_requests(spark: SparkSession, source_dir: str, checkpoint_dir: str, store: TableStore,
                    serving: PreparedServing, files_per_batch: int | None = None,
                    available_now: bool = True) -> StreamingQuery:
     """Start the serving stream."""
-    lines = with_exit_state(read_request_stream(spark, source_dir, files_per_batch))
+    lines = read_request_stream(spark, source_dir, files_per_batch)
     writer = (lines.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(lambda df, batch_id: serve_batch(store, serving, df, batch_id)))
