@@ -183,19 +183,27 @@ class TableStore:
         fs.create(marker, False).close()
         return self.spark.read.parquet(path)
 
-    def parts(self, name: str, before: str | None = None) -> list[str]:
-        """One committed folder per tag of an append-only table, in tag order.
+    def tagged_parts(self, name: str, after: str | None = None,
+                     before: str | None = None) -> list[tuple[str, str]]:
+        """``(tag, folder)`` of each tag of an append-only table, in tag order.
 
         Parts are versions written with a ``tag``; when a tag was written more
         than once (a replayed micro-batch), the newest committed folder wins.
-        ``before`` keeps only tags that sort before it.
+        ``after`` / ``before`` keep only tags strictly between them.
         """
         newest: dict[str, str] = {}
         for v in self._versions(name):
             pieces = v.split(".", 2)
-            if len(pieces) == 3 and (before is None or pieces[2] < before):
-                newest[pieces[2]] = f"{self.root}/{name}/{v}"
-        return [newest[t] for t in sorted(newest)]
+            if len(pieces) != 3:
+                continue
+            tag = pieces[2]
+            if (after is None or tag > after) and (before is None or tag < before):
+                newest[tag] = f"{self.root}/{name}/{v}"
+        return [(t, newest[t]) for t in sorted(newest)]
+
+    def parts(self, name: str, before: str | None = None) -> list[str]:
+        """Folders of :meth:`tagged_parts`, tags before ``before``."""
+        return [path for _, path in self.tagged_parts(name, before=before)]
 
     def committed_paths(self, name: str) -> list[str]:
         """Every committed version folder of ``name``, oldest first."""

@@ -22,7 +22,12 @@ state store provider so it lives on disk rather than in executor heaps.
 Lateness of ``event_ts`` plays no part and nothing is dropped for it.
 The merge is order-insensitive and idempotent (a max), so an out-of-order
 event, a repeated delivery or a micro-batch replayed after a restart cannot
-change the result.  Every part is a committed version tagged with its batch id (see
+change the result.  Every ``compact_every`` batches the parts so far are folded into one compacted
+version tagged with the last batch it covers; readers take the newest
+compacted version and only the parts after it, so neither the number of files
+nor the bytes a batch reads keep growing with the stream's age.
+
+Every part is a committed version tagged with its batch id (see
 :class:`reelgraph.sources.tables.TableStore`): a batch that dies mid-write
 leaves nothing visible, and a replayed batch writes the same parts again under
 the same tag, of which readers keep one -- deltas are computed against parts of
@@ -39,8 +44,11 @@ from reelgraph.operators import feed, user_knn
 from reelgraph.sources.tables import RATING_EVENTS_SCHEMA, TableStore
 
 LATEST_PARTS = "rating_events_latest"
+LATEST_BASE = "rating_events_latest_compacted"
 QUARANTINE_PARTS = "rating_events_quarantine"
 STATS_DELTAS = "user_stats_deltas"
+STATS_BASE = "user_stats_deltas_compacted"
+DEFAULT_COMPACT_EVERY = 50
 
 _EVENT = ("event_ts", "event_id", "removed", "rating", "timestamp")
 
@@ -74,6 +82,28 @@ def fold_latest(parts: DataFrame) -> DataFrame:
             .select("userId", "movieId", *[f"e.{c}" for c in _EVENT]))
 
 
+def _folded_paths(store: TableStore, base: str, parts: str, before: str | None = None) -> list[str]:
+    """The newest compacted version of ``base`` before ``before``, then the ``parts`` after it."""
+    bases = store.tagged_parts(base, before=before)
+    base_tag, base_paths = (bases[-1][0], [bases[-1][1]]) if bases else (None, [])
+    return base_paths + [path for _, path in store.tagged_parts(parts, after=base_tag, before=before)]
+
+
+def latest_events(store: TableStore, before: str | None = None) -> DataFrame | None:
+    """The deciding event per pair over every batch tagged before ``before`` (all when None)."""
+    paths = _folded_paths(store, LATEST_BASE, LATEST_PARTS, before)
+    return fold_latest(store.spark.read.parquet(*paths)) if paths else None
+
+
+def summed_deltas(store: TableStore, before: str | None = None) -> DataFrame | None:
+    """(userId, n, s): the statistics changes of every batch tagged before ``before``."""
+    paths = _folded_paths(store, STATS_BASE, STATS_DELTAS, before)
+    if not paths:
+        return None
+    return (store.spark.read.parquet(*paths).select("userId", "n", "s")
+            .groupBy("userId").agg(F.sum("n").alias("n"), F.sum("s").alias("s")))
+
+
 def stats_deltas(export: DataFrame, previous: DataFrame | None, fresh: DataFrame) -> DataFrame:
     """(userId, n, s): change of each touched user's rating count and squared norm.
 
@@ -107,57 +137,57 @@ def stats_deltas(export: DataFrame, previous: DataFrame | None, fresh: DataFrame
             .groupBy("userId").agg(F.sum("dn").alias("n"), F.sum("ds").alias("s")))
 
 
-def merge_batch(store: TableStore, export: DataFrame, batch: DataFrame, batch_id: int) -> None:
+def merge_batch(store: TableStore, export: DataFrame, batch: DataFrame, batch_id: int,
+                compact_every: int = DEFAULT_COMPACT_EVERY) -> None:
     """Append one micro-batch's latest events, quarantined events and statistics deltas."""
-    spark = batch.sparkSession
     tag = f"b{batch_id:012d}"
     batch = batch.persist()
     fresh = feed.latest_valid_events(batch).persist()
-    earlier = store.parts(LATEST_PARTS, before=tag)
-    previous = None
-    if earlier:
-        touched = spark.read.parquet(*earlier).join(fresh.select("userId", "movieId"), ["userId", "movieId"],
-                                                    "left_semi")
-        previous = fold_latest(touched)
-    deltas = stats_deltas(export, previous, fresh)
-    store.write(STATS_DELTAS, deltas, tag=tag)
+    previous = latest_events(store, before=tag)
+    if previous is not None:
+        previous = previous.join(fresh.select("userId", "movieId"), ["userId", "movieId"], "left_semi")
+    store.write(STATS_DELTAS, stats_deltas(export, previous, fresh), tag=tag)
     store.write(QUARANTINE_PARTS, feed.quarantine_bad_events(batch).withColumn("batch_id", F.lit(batch_id)), tag=tag)
     # The events part goes last: a later batch treats a committed part as applied.
     store.write(LATEST_PARTS, fresh, tag=tag)
     fresh.unpersist()
     batch.unpersist()
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact(store, tag)
+
+
+def compact(store: TableStore, tag: str) -> None:
+    """Fold every part up to and including ``tag`` into one compacted version tagged ``tag``."""
+    upto = tag + "~"   # sorts after ``tag`` and before the next batch's tag
+    store.write(STATS_BASE, summed_deltas(store, before=upto), tag=tag)
+    store.write(LATEST_BASE, latest_events(store, before=upto), tag=tag)
 
 
 def merge_rating_events(spark: SparkSession, export: DataFrame, source_dir: str, checkpoint_dir: str,
                         store: TableStore, files_per_batch: int | None = None,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, compact_every: int = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
     """Start the merge stream; ``export`` is the cleaned ratings export the feed applies to."""
     stream = read_feed_stream(spark, source_dir, files_per_batch)
     writer = (stream.writeStream
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(lambda df, batch_id: merge_batch(store, export, df, batch_id)))
+              .foreachBatch(lambda df, batch_id: merge_batch(store, export, df, batch_id, compact_every)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _read_parts(store: TableStore, name: str) -> DataFrame | None:
-    paths = store.parts(name)
-    return store.spark.read.parquet(*paths) if paths else None
-
-
 def current_ratings(store: TableStore, export: DataFrame) -> DataFrame:
     """Current ratings: the export overlaid with the deciding event of every pair the feed touched."""
-    parts = _read_parts(store, LATEST_PARTS)
-    if parts is None:
+    latest = latest_events(store)
+    if latest is None:
         return export.select("userId", "movieId", "rating", "timestamp")
-    return feed.apply_latest(export, fold_latest(parts))
+    return feed.apply_latest(export, latest)
 
 
 def current_user_stats(store: TableStore, export: DataFrame) -> DataFrame:
     """(userId, n, s) of users with at least one current rating: the export's plus every delta."""
     stats = user_knn.user_stats(export)
-    deltas = _read_parts(store, STATS_DELTAS)
+    deltas = summed_deltas(store)
     if deltas is not None:
-        stats = (stats.unionByName(deltas.select("userId", "n", "s"))
+        stats = (stats.unionByName(deltas)
                  .groupBy("userId").agg(F.sum("n").alias("n"), F.sum("s").alias("s")))
     return stats.where(F.col("n") > 0).select("userId", F.col("n").cast("bigint"), F.col("s").cast("double"))

@@ -7,6 +7,8 @@ lacks, an invalid action, and a micro-batch replayed after a simulated crash.
 
 import datetime as dt
 
+import pytest
+
 from reelgraph.operators import feed, user_knn
 from reelgraph.sources.tables import RATING_EVENTS_SCHEMA, RATINGS_SCHEMA, TableStore
 from reelgraph.streaming import feed_stream
@@ -37,17 +39,18 @@ def _rows(df, cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
-def test_merge_parts_match_the_batch_upsert_with_a_replayed_batch(spark, tmp_path):
+@pytest.mark.parametrize("compact_every", [0, 1, 2])
+def test_merge_parts_match_the_batch_upsert_with_a_replayed_batch(spark, tmp_path, compact_every):
     export = spark.createDataFrame(EXPORT, RATINGS_SCHEMA)
     store = TableStore(spark, root=str(tmp_path / "tables"))
     frames = [spark.createDataFrame(b, RATING_EVENTS_SCHEMA) for b in BATCHES]
 
-    feed_stream.merge_batch(store, export, frames[0], 0)
-    feed_stream.merge_batch(store, export, frames[1], 1)
+    feed_stream.merge_batch(store, export, frames[0], 0, compact_every)
+    feed_stream.merge_batch(store, export, frames[1], 1, compact_every)
     # Batch 1 replayed by a restarted job: a new store object, the same batch id.
     store = TableStore(spark, root=store.root)
-    feed_stream.merge_batch(store, export, frames[1], 1)
-    feed_stream.merge_batch(store, export, frames[2], 2)
+    feed_stream.merge_batch(store, export, frames[1], 1, compact_every)
+    feed_stream.merge_batch(store, export, frames[2], 2, compact_every)
 
     everything = frames[0].unionByName(frames[1]).unionByName(frames[2])
     want = feed.upsert_rating_events(export, everything)
