@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from reelgraph.operators.dense_ids import dense_ids
 from reelgraph.operators.pairs import DEFAULT_BLOCK_ROWS, mirror, self_pairs
+from reelgraph.plans.sizing import fits_broadcast
 from reelgraph.sources.tables import ensure_checkpoint_dir
 
 DEFAULT_BELOW = 5000
@@ -113,18 +114,6 @@ def fit_biases(train: DataFrame, epochs: int = DEFAULT_EPOCHS, reg_user: float =
 ITEM_BIAS_ROW_BYTES = 64
 
 
-_SIZE_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
-               "g": 1 << 30, "gb": 1 << 30, "t": 1 << 40, "tb": 1 << 40}
-
-
-def fits_broadcast(spark, rows: int, row_bytes: int) -> bool:
-    """True when ``rows`` rows of ``row_bytes`` fit under the session's broadcast threshold."""
-    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    digits = limit.lstrip("-0123456789")
-    limit_bytes = int(limit[:len(limit) - len(digits)]) * _SIZE_UNITS[digits.strip()]
-    return limit_bytes > 0 and rows * row_bytes <= limit_bytes
-
-
 def residuals(train: DataFrame, mu: float, bu: DataFrame, bi: DataFrame) -> DataFrame:
     """(userID, itemID, residual) = rating - mu - b_u - b_i for every slice row."""
     return (train.join(bu, "userID").join(bi, "itemID")

@@ -41,6 +41,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelgraph.operators import feed, user_knn
+from reelgraph.plans.sizing import fits_broadcast
 from reelgraph.sources.tables import RATING_EVENTS_SCHEMA, TableStore
 
 LATEST_PARTS = "rating_events_latest"
@@ -49,6 +50,8 @@ QUARANTINE_PARTS = "rating_events_quarantine"
 STATS_DELTAS = "user_stats_deltas"
 STATS_BASE = "user_stats_deltas_compacted"
 DEFAULT_COMPACT_EVERY = 50
+# A (userId, movieId) pair in a broadcast hash relation, with its hash-table overhead.
+PAIR_ROW_BYTES = 64
 
 _EVENT = ("event_ts", "event_id", "removed", "rating", "timestamp")
 
@@ -109,10 +112,14 @@ def stats_deltas(export: DataFrame, previous: DataFrame | None, fresh: DataFrame
 
     A touched pair's state before the batch is its latest earlier event, else
     its exported row, else nothing; after the batch it is the later of that
-    event and the batch's own.  Only pairs the batch touches are looked up.
+    event and the batch's own.  Only pairs the batch touches are looked up;
+    when their count proves them small they are broadcast, so the export is
+    scanned but never shuffled.
     """
     keys = ["userId", "movieId"]
     pairs = fresh.select(*keys)
+    if fits_broadcast(fresh.sparkSession, fresh.count(), PAIR_ROW_BYTES):
+        pairs = F.broadcast(pairs)
     new = fresh.select(*keys, F.struct(*_EVENT).alias("f"))
     exported = (export.join(pairs, keys, "left_semi")
                 .select(*keys, F.col("rating").alias("x_rating")))
