@@ -14,14 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelgraph.sources.tables import ensure_checkpoint_dir
+from reelgraph.sources.tables import shared_folder
 
 
 def dense_ids(keys: DataFrame, key: str, out: str = "ind", start: int = 1,
               num_partitions: int | None = None) -> DataFrame:
     """Number the distinct non-null values of ``key`` as start, start+1, ... in ascending order."""
     spark = keys.sparkSession
-    ensure_checkpoint_dir(spark)
+    shared_folder(spark)
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()

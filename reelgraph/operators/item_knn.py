@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from reelgraph.operators.dense_ids import dense_ids
 from reelgraph.operators.pairs import DEFAULT_BLOCK_ROWS, mirror, self_pairs
 from reelgraph.plans.sizing import fits_broadcast
-from reelgraph.sources.tables import ensure_checkpoint_dir
+from reelgraph.sources.tables import shared_folder
 
 DEFAULT_BELOW = 5000
 DEFAULT_EPOCHS = 10
@@ -82,7 +82,7 @@ def fit_biases(train: DataFrame, epochs: int = DEFAULT_EPOCHS, reg_user: float =
     a lost executor has to recompute.
     """
     spark = train.sparkSession
-    ensure_checkpoint_dir(spark)
+    shared_folder(spark)
     slice_ = train.select("userID", "itemID", "rating").checkpoint(eager=True)
     stats = slice_.agg(F.avg("rating").alias("mu"), F.count_distinct("itemID").alias("items")).first()
     mu = stats["mu"]

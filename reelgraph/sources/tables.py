@@ -14,6 +14,7 @@ ever deleted by the store: old versions stay until an operator removes them.
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
@@ -86,30 +87,27 @@ class Inputs:
         raise AttributeError(name)
 
 
-def output_root(spark: SparkSession) -> str:
-    """Shared folder for written tables.
+def shared_folder(spark: SparkSession) -> str:
+    """Folder that the driver and all executors share: the session's ``spark.checkpoint.dir``.
 
-    ``spark.reelgraph.outputDir`` wins; otherwise a ``reelgraph`` folder under the
-    cluster's ``spark.checkpoint.dir``.  A machine-local default is never invented.
+    Only in local mode, where one machine holds everything, an unset folder is
+    replaced by a fresh temporary one; on a cluster it is an error.
     """
-    explicit = spark.conf.get("spark.reelgraph.outputDir", None)
-    if explicit:
-        return explicit.rstrip("/")
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir (a shared folder) or spark.reelgraph.outputDir")
-    return base.rstrip("/") + "/reelgraph"
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not folder:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        folder = tempfile.mkdtemp(prefix="run-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable from ``spark.checkpoint.dir`` when the context lacks it."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir():
-        return
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; reliable checkpoints need a shared folder")
-    sc.setCheckpointDir(base)
+def output_root(spark: SparkSession) -> str:
+    """Folder for written tables: ``spark.reelgraph.outputDir``, else ``reelgraph`` in the shared folder."""
+    explicit = spark.conf.get("spark.reelgraph.outputDir", None)
+    return explicit.rstrip("/") if explicit else f"{shared_folder(spark)}/reelgraph"
 
 
 def new_run_id() -> str:
