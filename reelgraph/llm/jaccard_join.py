@@ -157,12 +157,13 @@ def _row_blocks(members: DataFrame, block_docs: int, block_grams: int) -> DataFr
 
 
 def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, block_docs: int = 100,
-                       block_grams: int = 1_000_000) -> DataFrame:
+                       block_grams: int = 1_000_000, broadcast_ids: int = 4_000_000) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of `docs` (doc_id, text; other columns are ignored).
 
     Documents are linked when 100 * |A and B| >= percent * |A or B| for their sets of `width`-word n-grams; a text
     with fewer words is one n-gram, and a null or blank text has none and is linked with nothing.  `component_id`
-    is the smallest doc_id reachable over links.  Rows that repeat a doc_id should not differ in text.
+    is the smallest doc_id reachable over links.  Rows that repeat a doc_id should not differ in text.  The ids of
+    candidates are broadcast up to `broadcast_ids` of them and shuffled beyond.
     """
     sets = written(_sets(docs, width, percent), "shingles")
     firsts = sets.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("first"))
@@ -190,6 +191,8 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, block
         return pd.DataFrame([(ids[i], ids[j]) for i, j in kept], columns=["a", "b"]).astype("int64")
 
     wanted = blocks.select("doc_id").distinct()
+    if wanted.count() <= broadcast_ids:  # then only the candidates' texts are shuffled
+        wanted = F.broadcast(wanted)
     texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     links = texts.join(blocks, "doc_id").groupBy("pair").applyInPandas(multiply, "a long, b long")
     components = connected_components(links)
