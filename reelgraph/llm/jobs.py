@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgraph.llm import decontaminate, jaccard_join, packing, quality_rules
+from reelgraph.llm import decontaminate, jaccard_join, packing, quality_model, quality_rules, token_counts
 
 #: Tokenizer file used for packing, in the folder named by TOKENIZER_DIR.
 PACKING_TOKENIZER = "word_bpe_49k.json"
+#: Model file whose pieces and scores are the unigram vocabulary of the token counts.
+COUNTING_VOCABULARY = "piece_bpe_32k.model"
 
 
 def tokenizer_path(name: str) -> str:
@@ -44,3 +46,19 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the passage that holds it."""
     return decontaminate.find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document by a model that never sees the labels of the held-out fifth."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read(spark, data_dir, "documents")
+    model = quality_model.fit_quality(docs, read(spark, data_dir, "labels").where(~held_out), metadata=("n_chars",))
+    return quality_model.score_quality(docs, model, metadata=("n_chars",)).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def token_counts_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of vocabulary pieces in every document."""
+    pieces = token_counts.sentencepiece_vocabulary(tokenizer_path(COUNTING_VOCABULARY))
+    return token_counts.count_tokens(read(spark, data_dir, "documents"), pieces)
