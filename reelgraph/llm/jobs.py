@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgraph.llm import decontaminate, jaccard_join, packing, quality_model, quality_rules, token_counts
+from reelgraph.llm import decontaminate, jaccard_join, packing, quality_model, quality_rules, repeated_text, token_counts
 
 #: Tokenizer file used for packing, in the folder named by TOKENIZER_DIR.
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -62,3 +62,8 @@ def token_counts_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of vocabulary pieces in every document."""
     pieces = token_counts.sentencepiece_vocabulary(tokenizer_path(COUNTING_VOCABULARY))
     return token_counts.count_tokens(read(spark, data_dir, "documents"), pieces)
+
+
+def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier one holds."""
+    return repeated_text.remove_repeats(read(spark, data_dir, "documents"))
