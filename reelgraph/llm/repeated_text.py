@@ -188,15 +188,18 @@ def whole_runs(docs: DataFrame, length: int, common: list[int], buckets: int) ->
                 rows.append((bucket, True, pack(doc[at], place[at])))
             to = (gram[kept] % np.uint64(buckets)).astype(np.int64)
             for bucket, at in _by(to, kept, buckets):
-                rows.append((bucket, False, pack(doc[at], place[at], gram[at], content[at].astype(np.uint32))))
+                rest = gram[at] // np.uint64(buckets)  # 40 bits tell a bucket's grams apart; a rare clash only costs a sort
+                rows.append((bucket, False, pack(doc[at], place[at], rest.astype(np.uint32), (rest >> np.uint64(32)).astype(np.uint8),
+                                                 content[at].astype(np.uint32))))
             yield pd.DataFrame(rows, columns=["part", "gone", "runs"])
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         gone = [unpack(x, "i8", "i8") for x in group["runs"][group["gone"]]]
-        kept = [unpack(x, "i8", "i8", "u8", "u4") for x in group["runs"][~group["gone"]]]
+        kept = [unpack(x, "i8", "i8", "u4", "u1", "u4") for x in group["runs"][~group["gone"]]]
         out = [pd.DataFrame({"doc_id": doc, "place": place}) for doc, place in gone]
         if kept:
-            doc, place, gram, content = map(np.concatenate, zip(*kept))
+            doc, place, low, high, content = map(np.concatenate, zip(*kept))
+            gram = low + (high.astype(np.uint64) << np.uint64(32))
             order, repeated, new = repeated_runs(doc, gram, content)
             doc, place, gram = doc[order], place[order], gram[order]
             out.append(pd.DataFrame({"doc_id": doc[repeated], "place": place[repeated]}))
@@ -204,7 +207,7 @@ def whole_runs(docs: DataFrame, length: int, common: list[int], buckets: int) ->
             sizes = np.diff(np.append(edge, len(gram)))
             mixed = (np.add.reduceat(new.astype(np.int64), edge) > 1) & (np.minimum.reduceat(doc, edge) < np.maximum.reduceat(doc, edge))
             refine = np.repeat(mixed, sizes) & ~repeated
-            out.append(pd.DataFrame({"doc_id": doc[refine], "place": place[refine], "bucket": gram[refine].view(np.int64)}))
+            out.append(pd.DataFrame({"doc_id": doc[refine], "place": place[refine], "bucket": gram[refine].astype(np.int64) * buckets + int(group["part"].iloc[0])}))
         frame = pd.concat(out, ignore_index=True)
         return frame.assign(bucket=frame["bucket"].astype("Int64") if "bucket" in frame else pd.array([None] * len(frame), "Int64"))
 
