@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgraph.llm import decontaminate, jaccard_join, packing, quality_model, quality_rules, repeated_text, token_counts
+from reelgraph.llm import decontaminate, jaccard_join, packing, quality_model, quality_rules, repeated_text, secret_scan, token_counts
 
 #: Tokenizer file used for packing, in the folder named by TOKENIZER_DIR.
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -67,3 +67,10 @@ def token_counts_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 50-byte strings that an earlier one holds."""
     return repeated_text.remove_repeats(read(spark, data_dir, "documents"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every possible credential in every document, by its place and hash, with the forest's verdict."""
+    return secret_scan.scan(read(spark, data_dir, "documents")).select(
+        "doc_id", "start", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), "probability",
+        "is_secret")
