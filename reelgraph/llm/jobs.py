@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgraph.llm import decontaminate, jaccard_join, packing, quality_model, quality_rules, repeated_text, secret_scan, token_counts
+from reelgraph.llm import decontaminate, jaccard_join, packing, personal_data, quality_model, quality_rules, repeated_text, secret_scan, token_counts
 
 #: Tokenizer file used for packing, in the folder named by TOKENIZER_DIR.
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -74,3 +74,9 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return secret_scan.scan(read(spark, data_dir, "documents")).select(
         "doc_id", "start", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"), "probability",
         "is_secret")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    return (personal_data.find_personal_data(read(spark, data_dir, "documents"))
+            .withColumn("spans", personal_data.spans_text()))
