@@ -34,8 +34,8 @@ BLANKS = re.compile(r"[^\S\n]+")
 def plain_text(page: str) -> str:
     """Visible text of an HTML page: one line for each block, single spaces, no blank lines."""
     text = TAG.sub("", LINE_BREAK.sub("\n", HIDDEN.sub(" ", page)))
-    lines = (BLANKS.sub(" ", line).strip() for line in html.unescape(text).split("\n"))
-    return "\n".join(line for line in lines if line)
+    lines = map(str.strip, BLANKS.sub(" ", html.unescape(text)).split("\n"))
+    return "\n".join(filter(None, lines))
 
 
 def digest(block: bytes) -> str:
@@ -95,6 +95,11 @@ def derived_records(source: dict) -> list[tuple]:
 
 
 def absolute(base: str, link: str) -> str:
+    """`link` as seen from the page `base`; the two common forms need no parsing."""
+    if link.startswith(("http://", "https://")):
+        return link
+    if link.startswith("/") and "//" not in link and "/." not in link and base.count("/") >= 3:
+        return "/".join(base.split("/", 3)[:3]) + link
     try:
         return urljoin(base, link)
     except ValueError:  # such as an unclosed [ in a host
