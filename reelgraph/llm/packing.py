@@ -8,6 +8,7 @@ gives the smallest sum of squared counts, which keeps all levels in stock for th
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ class Codec:
     Every space-separated part is encoded once and remembered, up to `limit` parts.
     """
 
-    def __init__(self, tokenizer_file: str, limit: int = 200_000) -> None:
+    def __init__(self, tokenizer_file: str, limit: int = 600_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -41,7 +42,7 @@ class Codec:
             for at in range(0, len(new), 1000):
                 part = new[at:at + 1000]
                 for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                    self.known[word] = np.array(found.ids, "<u4").tobytes()
+                    self.known[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
         return b"".join(map(self.known.__getitem__, parts))
 
 

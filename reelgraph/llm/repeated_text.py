@@ -265,9 +265,9 @@ def refine(group: pd.DataFrame, length: int) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": doc[first], "place": place * 256 + last - first + 1})
 
 
-def cut(text: str | None, places: np.ndarray, length: int) -> tuple[int, int, int, str]:
+def cut(text: bytes, places: np.ndarray, length: int) -> tuple[int, int, int, str]:
     """Bytes, removed bytes, removed spans and the hash of what is left, for a text with repeated suffixes at `places`."""
-    raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
+    raw = np.frombuffer(text, np.uint8)
     start = np.minimum(places // 256, len(raw))
     end = np.minimum(places // 256 + places % 256 + length - 1, len(raw))
     change = np.bincount(start, minlength=len(raw) + 1) - np.bincount(end, minlength=len(raw) + 1)
@@ -277,9 +277,15 @@ def cut(text: str | None, places: np.ndarray, length: int) -> tuple[int, int, in
 
 
 def _with_text(docs: DataFrame, places: DataFrame, broadcast_ids: int) -> DataFrame:
-    """Texts of the documents in `places` (one row for each), joined to them; few ids are broadcast."""
+    """Compressed texts of the documents in `places` (one row for each), joined to them; few ids are broadcast."""
+    def compressed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            raw = [zstandard.compress((text or "").encode("utf-8", "surrogatepass"), 1) for text in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "raw": raw})
+
     ids = places.select("doc_id")
-    return docs.join(F.broadcast(ids) if ids.count() <= broadcast_ids else ids, "doc_id", "left_semi").join(places, "doc_id")
+    return (docs.join(F.broadcast(ids) if ids.count() <= broadcast_ids else ids, "doc_id", "left_semi")
+            .mapInPandas(compressed, "doc_id long, raw binary").join(places, "doc_id"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, bucket_bytes: int = 12_000_000, broadcast_ids: int = 4_000_000) -> DataFrame:
@@ -301,7 +307,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, bucket_bytes: int = 12_000
             for at in range(0, len(batch), 200):
                 rows = []
                 for doc_id, text, places, grams in batch.iloc[at:at + 200].itertuples(index=False):
-                    raw = (text or "").encode("utf-8", "surrogatepass")
+                    raw = zstandard.decompress(text)
                     rows += [(gram, doc_id, place, piece) for gram, place in zip(grams.tolist(), places.tolist())
                              if len(piece := raw[place // 256:place // 256 + place % 256 + length - 1]) >= length]
                 yield pd.DataFrame(rows, columns=["bucket", "doc_id", "place", "piece"])
@@ -318,7 +324,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, bucket_bytes: int = 12_000
 
     def cut_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(doc_id, *cut(text, places, length)) for doc_id, text, places in batch.itertuples(index=False)]
+            rows = [(doc_id, *cut(zstandard.decompress(text), places, length)) for doc_id, text, places in batch.itertuples(index=False)]
             yield pd.DataFrame(rows, columns=[field.split()[0] for field in RESULT.split(", ")])
 
     raw = F.coalesce("text", F.lit("")).cast("binary")
