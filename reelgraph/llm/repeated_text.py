@@ -134,6 +134,14 @@ def batch_runs(batch: pd.DataFrame, length: int, common: Common, powers: Powers)
     return pd.DataFrame(dict(zip(("doc", "place", "gram", "content"), columns)))
 
 
+def portions(batches: Iterator[pd.DataFrame], most: int = 5_000_000) -> Iterator[pd.DataFrame]:
+    """The batches cut to about `most` characters of text each, so that memory does not follow the length of texts."""
+    for batch in batches:
+        part = batch["text"].map(len, na_action="ignore").fillna(0).cumsum() // most
+        for _, rows in batch.groupby(part):
+            yield rows
+
+
 def repeated_runs(doc: np.ndarray, gram: np.ndarray, content: np.ndarray) -> tuple[np.ndarray, ...]:
     """An order of runs by bucket, and, in that order, which equal a run of an earlier document and where runs differ."""
     order = np.lexsort((doc, content, gram))
@@ -161,7 +169,7 @@ def common_grams(docs: DataFrame, length: int) -> list[int]:
     """Q-grams that own at least one of `RARE` runs."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         none, powers = Common([]), Powers()
-        for batch in batches:
+        for batch in portions(batches):
             grams, counts = np.unique(batch_runs(batch, length, none, powers)["gram"].to_numpy(np.uint64), return_counts=True)
             kept = counts >= max(8, counts.sum() // RARE)
             kept_grams = np.append(grams[kept], np.uint64(0)).view(np.int64)
@@ -177,7 +185,7 @@ def whole_runs(docs: DataFrame, length: int, common: list[int], buckets: int) ->
     """(doc_id, place, bucket) of repeated runs, with a null bucket, and of runs that share a bucket with other ones."""
     def shuffled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, powers = Common(common), Powers()
-        for batch in batches:
+        for batch in portions(batches):
             runs = batch_runs(batch, length, known, powers)
             doc, place, gram, content = (runs[c].to_numpy() for c in runs)
             order, repeated, _ = repeated_runs(doc, gram, content)
