@@ -18,8 +18,9 @@ YEAR_20_PATTERN = r"\((20[0-9]{2})\)"
 # so a trailing line break cannot end the match early).
 LAST_PAREN_PATTERN = r"\([^(]*\z"
 
-# Console lines: optional sign and ASCII digits, with surrounding space, tab, CR or LF.
-CONSOLE_ID_PATTERN = r"^[ \t\r\n]*([+-]?[0-9]+)[ \t\r\n]*$"
+# Console lines: optional sign and ASCII digits, with surrounding space, tab, CR or LF
+# and nothing else (\z, not $, which also matches before other line separators).
+CONSOLE_ID_PATTERN = r"^[ \t\r\n]*([+-]?[0-9]+)[ \t\r\n]*\z"
 
 
 def _epoch_ntz() -> Column:

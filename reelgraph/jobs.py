@@ -312,10 +312,16 @@ def run_quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.quarantine_bad_events(Inputs(spark, data_dir).rating_events)
 
 
-def run_extend_users_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = Prepared(spark, data_dir)
-    current = TableStore(spark).write("ratings_current", current_ratings(spark, data_dir))
-    return TableStore(spark).write("users_index", dense_ids.extend_users_index(p.users_index, current))
+def run_extend_users_index(spark: SparkSession, data_dir: str, previous: DataFrame | None = None) -> DataFrame:
+    """Give users who are new in the current ratings ids of their own.
+
+    ``previous`` is the index that the last run returned: no id in it ever
+    changes.  The first run starts from the index of the export.
+    """
+    store = TableStore(spark)
+    current = store.write("ratings_current", current_ratings(spark, data_dir))
+    known = previous if previous is not None else Prepared(spark, data_dir).users_index
+    return store.write("users_index", dense_ids.extend_users_index(known, current))
 
 
 def refreshed_matrix(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -350,8 +356,9 @@ def run_refresh_item_neighbours(spark: SparkSession, data_dir: str,
 
 def run_parse_console_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status of every console line; rejected lines are written with their reason."""
-    parsed = console.parse_console_inputs(Inputs(spark, data_dir).rec_requests).persist()
-    TableStore(spark).write("console_rejected", parsed.where(F.col("status") == "rejected")
+    store = TableStore(spark)
+    parsed = store.write("console_parsed", console.parse_console_inputs(Inputs(spark, data_dir).rec_requests))
+    store.write("console_rejected", parsed.where(F.col("status") == "rejected")
                             .select("request_id", "session_id", "seq", "reason"))
     return parsed.select("request_id", "session_id", "seq", "status", "user_id", "mode")
 
@@ -373,7 +380,7 @@ def run_recommend_console_sessions(spark: SparkSession, data_dir: str,
     """Every console session replayed as one batch; the item model is fitted once for all lines."""
     p = Prepared(spark, data_dir)
     store = TableStore(spark)
-    parsed = console.parse_console_inputs(Inputs(spark, data_dir).rec_requests).persist()
+    parsed = store.write("console_parsed", console.parse_console_inputs(Inputs(spark, data_dir).rec_requests))
     store.write("console_rejected", parsed.where(F.col("status") == "rejected")
                 .select("request_id", "session_id", "seq", "reason"))
     neighbours = write_item_model(store, fitted_model(p, below))

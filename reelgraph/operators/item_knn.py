@@ -132,6 +132,11 @@ def item_similarity(resid: DataFrame, shrinkage: float = DEFAULT_SHRINKAGE,
     """
     pairs = self_pairs(resid.select("userID", "itemID", "residual"), ["userID"], "itemID", ["residual"],
                        block_rows=block_rows)
+    return score_pairs(pairs, shrinkage, min_support)
+
+
+def score_pairs(pairs: DataFrame, shrinkage: float, min_support: int) -> DataFrame:
+    """Similarity of item pairs from one row (itemID1, itemID2, residual1, residual2) for each common rater."""
     agg = (pairs.groupBy(F.col("itemID1").alias("item1"), F.col("itemID2").alias("item2"))
            .agg(F.count(F.lit(1)).alias("support"),
                 F.sum(F.col("residual1") * F.col("residual2")).alias("sxy"),

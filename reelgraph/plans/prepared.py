@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelgraph.operators import catalogue, cleaning, dense_ids
-from reelgraph.sources.tables import Inputs
+from reelgraph.sources.tables import Inputs, TableStore
 
 
 def users_movies(ratings: DataFrame, users_index: DataFrame, movies_index: DataFrame) -> DataFrame:
@@ -58,6 +58,11 @@ class Prepared:
     def ratings(self) -> DataFrame:
         return cleaning.dedupe_ratings(self.raw_ratings)
 
+    @cached_property
+    def stored_ratings(self) -> DataFrame:
+        """The clean ratings, written once; jobs that read them several times start here."""
+        return TableStore(self.spark).write("ratings_clean", self.ratings)
+
     @cached_property
     def movies_year(self) -> DataFrame:
         return catalogue.movies_year(self.movies)
@@ -68,11 +73,13 @@ class Prepared:
 
     @cached_property
     def users_index(self) -> DataFrame:
-        return dense_ids.users_index(self.ratings)
+        return dense_ids.users_index(self.stored_ratings)
 
     @cached_property
     def users_movies(self) -> DataFrame:
-        return users_movies(self.ratings, self.users_index, self.movies_index)
+        """The rating matrix, written once."""
+        return TableStore(self.spark).write(
+            "users_movies", users_movies(self.stored_ratings, self.users_index, self.movies_index))
 
     @cached_property
     def titles(self) -> DataFrame:

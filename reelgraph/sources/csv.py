@@ -9,8 +9,9 @@ null.
 
 Reading is PERMISSIVE with a corrupt-record column: a line with too few or too
 many fields, or a value that does not parse as its declared type, is not
-dropped or altered but routed, with its text, to the quarantine.  The files are
-split by byte ranges like any text source, so large exports read in parallel.
+dropped or altered but routed, with its text, to the quarantine.  Quoted values
+may hold line breaks, so a file is read by one task; large exports come as many
+files, each with a header, and those are read in parallel.
 """
 
 from __future__ import annotations
@@ -19,21 +20,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelgraph.sources.tables import SCHEMAS
+from reelgraph.sources.tables import SCHEMAS, TableStore
 
 CORRUPT = "_corrupt_record"
 # Never appears in real exports; makes only unquoted empty fields null.
 NULL_MARKER = "\u0000"
 
 
+def blank_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(line): every blank line outside quoted values, which the CSV reader skips without a word."""
+    text = spark.read.text(path, wholetext=True).select(F.regexp_replace("value", r'"[^"]*+"', "x").alias("value"))
+    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
+    return text.where("value <> ''").select(F.explode(lines).alias("line")).where(F.trim("line") == "")
+
+
 def read_csv_with_quarantine(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """Read CSV ``path`` with ``schema``; return ``(rows, quarantine)``.
 
-    ``quarantine`` has one row per rejected line: ``line`` (its text) and ``reason``.
+    ``quarantine`` has one row per rejected record: ``line`` (its text) and ``reason``.
     """
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
     raw = (spark.read.schema(with_corrupt)
            .option("header", True)
+           .option("multiLine", True)
            .option("quote", '"')
            .option("escape", '"')
            .option("nullValue", NULL_MARKER)
@@ -41,12 +50,12 @@ def read_csv_with_quarantine(spark: SparkSession, path: str, schema: T.StructTyp
            .option("columnNameOfCorruptRecord", CORRUPT)
            .option("encoding", "UTF-8")
            .csv(path))
-    # The corrupt-record column must be materialised before it can be filtered on.
-    raw = raw.persist()
+    # Written once, so that both results come from one reading.
+    raw = TableStore(spark).write("csv_parsed", raw)
     good = raw.where(F.col(CORRUPT).isNull()).select(*[f.name for f in schema.fields])
     bad = raw.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"),
                                                        F.lit("does_not_fit_schema").alias("reason"))
-    return good, bad
+    return good, bad.union(blank_lines(spark, path).withColumn("reason", F.lit("blank_line")))
 
 
 def read_table_csv(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, DataFrame]:

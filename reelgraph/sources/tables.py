@@ -4,7 +4,7 @@ Inputs are read with their declared schemas so a file with drifting types
 fails loudly instead of changing the meaning of a column.
 
 Every table a job writes goes through :class:`TableStore`.  A write lands in a
-fresh version folder ``<root>/<table>/<run>.<attempt>/`` and is marked complete
+fresh, time-ordered version folder ``<root>/<table>/<time>.<run>/`` and is marked complete
 by a ``_COMMITTED`` file written only after Spark's job commit succeeded.
 Readers take the newest committed version, so a re-run replaces a table (it is
 never appended to), a crash mid-write leaves no visible partial table, and a
@@ -125,7 +125,6 @@ class TableStore:
         self.spark = spark
         self.root = (root or output_root(spark)).rstrip("/")
         self.run_id = run_id or new_run_id()
-        self.attempt = uuid.uuid4().hex[:8]
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -157,7 +156,7 @@ class TableStore:
 
     def committed_in_run(self, name: str) -> bool:
         """Whether this run (any attempt of it) already committed ``name``."""
-        return any(v.startswith(self.run_id + ".") for v in self._versions(name))
+        return any(v.split(".")[1] == self.run_id for v in self._versions(name))
 
     def read(self, name: str) -> DataFrame:
         path = self.path_of(name)
@@ -172,7 +171,7 @@ class TableStore:
         ``tag`` distinguishes several versions written by one run (for example one
         per micro-batch); tags must sort in writing order.
         """
-        path = f"{self.root}/{name}/{self.run_id}.{self.attempt}" + (f".{tag}" if tag else "")
+        path = f"{self.root}/{name}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}.{self.run_id}" + (f".{tag}" if tag else "")
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -209,4 +208,4 @@ class TableStore:
 
     def new_folder(self, name: str) -> str:
         """A fresh, unused folder path for auxiliary files of this run (not a table)."""
-        return f"{self.root}/_work/{name}/{self.run_id}.{self.attempt}.{uuid.uuid4().hex[:6]}"
+        return f"{self.root}/_work/{name}/{self.run_id}.{uuid.uuid4().hex[:8]}"

@@ -1,5 +1,7 @@
 """Approximate neighbour jobs against the exact ones."""
 
+import random
+
 import pytest
 
 from reelgraph import jobs
@@ -55,3 +57,22 @@ def test_approx_item_neighbours_scores_exactly(spark, data_root):
 def test_registered_approx_jobs_run(spark, data_root):
     assert jobs.run_approx_users_relation(spark, f"{data_root}/sf0.001").columns == \
         ["userId1", "userId2", "similarity"]
+
+
+def test_groups_of_thousands_lose_no_neighbour(spark):
+    rng = random.Random(1)
+    rows = [(u, m, rng.choice([1.0, 2.0, 3.0, 4.0, 5.0])) for u in range(1500) for m in range(12)]
+    ratings = spark.createDataFrame(rows, "userId long, movieId long, rating double")
+    exact = [r.asDict() for r in user_knn.users_relation(ratings, more_than=10).collect()]
+    got = [r.asDict() for r in approx.approx_users_relation(ratings, more_than=10).collect()]
+    assert len(got) == len(exact) == 15_000 and _recall(exact, got, "userId1", "userId2") == 1
+
+
+def test_users_with_over_a_thousand_items_lose_no_neighbour(spark):
+    rng = random.Random(2)
+    rows = [(u, m, rng.choice([1.0, 2.0, 3.0, 4.0, 5.0])) for u in range(12) for m in range(1050)]
+    train = spark.createDataFrame(rows, "userID int, itemID int, rating double")
+    model = item_knn.fit_item_model(train, epochs=1)
+    exact = [r.asDict() for r in model.neighbours.where("similarity > 0").collect()]
+    got = [r.asDict() for r in approx.approx_item_neighbours(train, epochs=1).collect()]
+    assert exact and _recall(exact, got, "item", "neighbour") >= 0.99

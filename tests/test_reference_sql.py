@@ -4,7 +4,7 @@ import pytest
 
 from reelgraph import jobs
 from reelgraph.operators import catalogue, cleaning, console, feed, user_knn
-from tests.helpers import assert_same_rows, duck_rows
+from helpers import assert_same_rows, duck_rows
 
 CASES = [
     ("dedupe_movies", jobs.run_dedupe_movies, cleaning.DEDUPE_MOVIES_SQL),
