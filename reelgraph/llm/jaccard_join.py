@@ -156,7 +156,7 @@ def _row_blocks(members: DataFrame, block_docs: int, block_grams: int) -> DataFr
                                              F.greatest("mine", "with").alias("second")).alias("pair"))
 
 
-def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, block_docs: int = 100,
+def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80, block_docs: int = 500,
                        block_grams: int = 1_000_000, broadcast_ids: int = 4_000_000) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of `docs` (doc_id, text; other columns are ignored).
 
