@@ -155,6 +155,12 @@ def run_pick_peers_as_written(spark: SparkSession, data_dir: str, n: int = recom
     return recommend.pick_peers(rel, n, as_written=True)
 
 
+def run_genre_ratings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and mean of the ratings that each genre received in each calendar year."""
+    p = Prepared(spark, data_dir)
+    return catalogue.genre_ratings_by_year(catalogue.movies_genres(p.movies), catalogue.with_event_time(p.ratings))
+
+
 # ---------------------------------------------------------------- item model
 
 
@@ -209,6 +215,11 @@ def run_fit_item_model(spark: SparkSession, data_dir: str, below: int | None = i
     return write_item_model(TableStore(spark), fitted_model(Prepared(spark, data_dir), below, **fit))
 
 
+def run_item_neighbours_full_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item model of every user's ratings; its biases and similarities are written as well."""
+    return run_fit_item_model(spark, data_dir, below=None)
+
+
 # ---------------------------------------------------------------- candidates and recommendations
 
 

@@ -43,6 +43,20 @@ def with_event_time(df: DataFrame, seconds_col: str = "timestamp", out_col: str
     return df.withColumn(out_col, epoch_seconds_to_ntz(seconds_col))
 
 
+def genre_ratings_by_year(genres: DataFrame, ratings: DataFrame) -> DataFrame:
+    """(genres, year, n, mean_rating) from (movieId, genres) tokens and timed ratings.
+
+    A rating counts once for each distinct token of its movie; ratings without a
+    time form a year of their own.  Ratings are summed up by movie first, so a
+    very popular movie adds one row a year to the join.
+    """
+    by_movie = (ratings.groupBy("movieId", F.year("times").alias("year"))
+                .agg(F.count(F.lit(1)).alias("n"), F.count("rating").alias("rated"), F.sum("rating").alias("total")))
+    return (by_movie.join(genres.select("movieId", "genres").distinct(), "movieId")
+            .groupBy("genres", "year")
+            .agg(F.sum("n").alias("n"), F.try_divide(F.sum("total"), F.sum("rated")).alias("mean_rating")))
+
+
 def title_dictionary(movies_index: DataFrame, movies_year_df: DataFrame) -> DataFrame:
     """(movies_ind, title): dense movie id to cleaned title, one row per indexed movie."""
     return (movies_index.join(movies_year_df.select("movieId", "title"), "movieId", "left")

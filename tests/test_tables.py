@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reelgraph import jobs
 from reelgraph.functions.columns import parsed_user_id
+from reelgraph.operators.catalogue import genre_ratings_by_year, with_event_time
 from reelgraph.operators.dense_ids import extend_users_index
 from reelgraph.plans.layout import keyed_matrix_layout
 from reelgraph.sources.csv import read_table_csv
@@ -61,3 +62,11 @@ def test_user_ids_stay_over_successive_feeds(spark):
     one = extend_users_index(index, spark.createDataFrame([(20,), (30,)], "userId long"))
     two = extend_users_index(one, spark.createDataFrame([(5,), (30,)], "userId long"))
     assert sorted(tuple(r) for r in two.collect()) == [(5, 4), (10, 1), (20, 2), (30, 3)]
+
+
+def test_genre_ratings_by_year(spark):
+    genres = spark.createDataFrame([(1, "Drama"), (1, "Drama"), (1, ""), (2, "Drama")], "movieId long, genres string")
+    rows = [(1, 4.0, 0), (1, 2.0, 31_535_999), (2, 5.0, 31_536_000), (2, 1.0, None), (3, 5.0, 0)]
+    ratings = with_event_time(spark.createDataFrame(rows, "movieId long, rating double, timestamp int"))
+    got = sorted((tuple(r) for r in genre_ratings_by_year(genres, ratings).collect()), key=str)
+    assert got == [("", 1970, 2, 3.0), ("Drama", 1970, 2, 3.0), ("Drama", 1971, 1, 5.0), ("Drama", None, 1, 1.0)]
