@@ -48,7 +48,19 @@ def test_packing_is_an_exact_round_trip(spark):
     assert set(pieces["doc_id"]) == set(texts)
     windows = pieces.sort_values("offset").groupby("sequence_id")
     assert (windows["length"].cumsum() - pieces["length"] == pieces["offset"]).all()
-    assert (windows["length"].sum() < 512).sum() <= 3 and windows["length"].sum().max() == 512
+    sizes = windows["length"].sum()
+    assert sizes.isin([2 ** k for k in range(10)]).all() and (sizes < 512).sum() <= 3 * 9 and sizes.max() == 512
+
+
+def test_codec_gives_the_ids_of_whole_texts():
+    from tokenizers import Tokenizer
+    file = tokenizer_path(PACKING_TOKENIZER)
+    whole, codec = Tokenizer.from_file(file), packing.Codec(file)
+    texts = ["It's HIS dog's. #tag, $$$ a-b: (c)! Don't, 'tis 12.5%", "J\u030cAZZ \u039f\u0394\u039f\u03a3 \u0130stanbul e\u0301t\u00e9!", "\u212b\u00df\u1e9e \u01c5 \ufb01n",
+             "tab\tand\r\nline \u00a0 \u3000 end", "x\u00b2. \u0661, \u4f60\u597d! \U0001f600?", "\u1100\u1161 \u0915\u093f. \u2126;", "a.\u0338 b", "", "   ",
+             "<|endoftext|> a<|startoftext|>b."]
+    for text in texts + [" ".join(texts)]:
+        assert codec.encode(text) == b"".join(i.to_bytes(4, "little") for i in whole.encode(text, add_special_tokens=False).ids)
 
 
 def test_level_choice_minimises_the_sum_of_squares():
