@@ -78,10 +78,14 @@ def judge(measured: DataFrame, min_words: int = 10, repeat_percent: int = 20, sy
     mean = min(max(spread["mean"] or 0.0, 1e-4), 1 - 1e-4)
     variance = max((spread["squares"] or 0.0) / (spread["n"] or 1) - mean * mean, 1e-9)
     weight = min(max(mean * (1 - mean) / variance - 1, 2.0), 1000.0)
-    hosts = hosts.select("host", ((F.col("bad") + mean * weight) / (F.col("n") + weight)).alias("host_rate"))
+    # At most 1000 hosts hold a thousandth of the documents each.  They are broadcast, so that none fills one task.
+    is_large = F.col("n") * 1000 >= (spread["n"] or 1)
+    hosts = hosts.select("host", is_large.alias("is_large"), ((F.col("bad") + mean * weight) / (F.col("n") + weight)).alias("host_rate"))
     allowed = (F.when(F.col("host_rate") < trusted_below, 2.0)
                .when(F.col("host_rate") >= suspect_from, 0.5).otherwise(1.0))
-    return (df.join(hosts, "host", "left")
+    large, small = (hosts.where(which).drop("is_large") for which in ("is_large", "not is_large"))
+    rest = df.join(F.broadcast(large), "host", "left_anti")
+    return (df.join(F.broadcast(large), "host").unionByName(rest.join(small, "host"))
             .withColumn("kept", ~F.col("base_failed") & (F.col("severity") <= allowed)))
 
 
