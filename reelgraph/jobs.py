@@ -284,6 +284,21 @@ def run_recommend_by_items_as_written(spark: SparkSession, data_dir: str,
     return _by_items(spark, data_dir, True, below)
 
 
+def _scored_items(p: Prepared, store: TableStore) -> tuple[DataFrame, DataFrame]:
+    """Item-based lists of the model of all users, in neighbour order and by predicted rating; both are written."""
+    model = fitted_model(p, None)
+    neighbours = write_item_model(store, model)
+    plain = store.write("recommendations_by_items", recommend.recommend_by_items(
+        p.users_movies, p.users_index, p.titles, neighbours))
+    return plain, store.write("recommendations_by_prediction", recommend.order_by_prediction(
+        plain, p.users_index, p.users_movies, model))
+
+
+def run_recommend_by_items_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item-based recommendations, ordered by the rating that the model of all users predicts."""
+    return _scored_items(Prepared(spark, data_dir), TableStore(spark))[1]
+
+
 def _by_users(spark: SparkSession, data_dir: str, as_written: bool, more_than: int) -> DataFrame:
     p = Prepared(spark, data_dir)
     store = TableStore(spark)
@@ -323,6 +338,57 @@ def run_quarantine_bad_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.quarantine_bad_events(Inputs(spark, data_dir).rating_events)
 
 
+def run_recommend_from_stored_model(spark: SparkSession, data_dir: str, neighbours: DataFrame | None = None) -> DataFrame:
+    """Recommendations for every current rater from an item model fitted earlier.
+
+    ``neighbours`` is a stored model's neighbour table.  Without it, the model is first fitted on the export and stored.
+    Seeds and seen movies come from the ratings after the change feed, so new users are served as well.
+    """
+    p, store = Prepared(spark, data_dir), TableStore(spark)
+    if neighbours is None:
+        neighbours = write_item_model(store, fitted_model(p, None))
+    current = feed.upsert_rating_events(p.stored_ratings, p.inputs.rating_events)
+    movies = p.movies_index.select("movieId", F.col("ind").alias("movies_ind"))
+    # The lists only need one key for each user; here it is the raw id.
+    matrix = store.write("current_matrix", current.join(movies, "movieId")
+                         .select(F.col("userId").alias("users_ind"), "movies_ind", "rating"))
+    lists = recommend.finish_lists(recommend.item_candidates(matrix, neighbours), matrix)
+    return store.write("recommendations_from_stored_model", recommend.resolve_titles(lists, p.titles)
+                       .select(F.col("users_ind").alias("userId"), "pos", "movies_ind", "title"))
+
+
+def run_evaluate_item_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(predictor, n, rmse, mae): errors of the model fitted on the export for ratings that the change feed adds."""
+    p = Prepared(spark, data_dir)
+    current = feed.upsert_rating_events(p.stored_ratings, p.inputs.rating_events)
+    tested = (current.join(p.stored_ratings, ["userId", "movieId"], "left_anti")
+              .join(p.users_index.select("userId", F.col("ind").alias("users_ind")), "userId", "left")
+              .join(p.movies_index.select("movieId", F.col("ind").alias("movies_ind")), "movieId", "left")
+              .select("userId", "movieId", "users_ind", "movies_ind", "rating"))
+    predicted = TableStore(spark).write(
+        "tested_predictions", recommend.predict_ratings(tested, p.users_movies, fitted_model(p, None)))
+    both = F.array(*[F.struct(F.lit(name).alias("predictor"), (F.col(column) - F.col("rating")).alias("error"))
+                     for name, column in (("neighbours", "predicted"), ("baseline", "baseline"))])
+    return (predicted.select(F.inline(both)).groupBy("predictor")
+            .agg(F.count("*").alias("n"), F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
+                 F.avg(F.abs("error")).alias("mae")))
+
+
+def run_compare_recommenders(spark: SparkSession, data_dir: str, more_than: int = user_knn.DEFAULT_MORE_THAN) -> DataFrame:
+    """(recommender, pos, n, hits): how many movies at each place of the lists their users rated in the end."""
+    p = Prepared(spark, data_dir)
+    items, scored = _scored_items(p, TableStore(spark))
+    relation = user_knn.users_relation(p.stored_ratings, user_knn.DEFAULT_K, more_than)
+    users = recommend.recommend_by_users(p.users_movies, p.users_index, p.titles, relation)
+    lists = [df.select(F.lit(name).alias("recommender"), "userId", "pos", "movies_ind")
+             for name, df in (("items", items), ("items_scored", scored), ("users", users))]
+    rated = (feed.upsert_rating_events(p.stored_ratings, p.inputs.rating_events)
+             .join(p.movies_index.select("movieId", F.col("ind").alias("movies_ind")), "movieId")
+             .select("userId", "movies_ind", F.lit(1).alias("hit")))
+    return (lists[0].union(lists[1]).union(lists[2]).join(rated, ["userId", "movies_ind"], "left")
+            .groupBy("recommender", "pos").agg(F.count("*").alias("n"), F.count("hit").alias("hits")))
+
+
 def run_extend_users_index(spark: SparkSession, data_dir: str, previous: DataFrame | None = None) -> DataFrame:
     """Give users who are new in the current ratings ids of their own.
 

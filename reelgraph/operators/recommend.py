@@ -22,10 +22,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelgraph.operators.item_knn import ItemModel, residuals, training_slice
+
 DEFAULT_SEEDS = 3
 DEFAULT_ITEM_K = 5
 DEFAULT_PEERS = 3
 DEFAULT_FAVOURITES = 5
+DEFAULT_EVIDENCE = 40
 
 
 def top_rated(users_movies: DataFrame, n: int) -> DataFrame:
@@ -181,3 +184,43 @@ def recommend_by_users(users_movies: DataFrame, users_index: DataFrame, titles:
     lists = finish_lists(cand, users_movies, as_written)
     return (resolve_titles(with_user_ids(lists, users_index), titles)
             .select("userId", "pos", "movies_ind", "title"))
+
+
+def predict_ratings(pairs: DataFrame, users_movies: DataFrame, model: ItemModel,
+                    evidence: int = DEFAULT_EVIDENCE) -> DataFrame:
+    """Add ``baseline`` and ``predicted`` ratings, from 1 to 5, to ``pairs`` (users_ind, movies_ind, ...).
+
+    The prediction moves the baseline by the similarity-weighted mean residual of the ``evidence`` most similar
+    movies that the user rated in ``users_movies``.  Null or untrained users and movies have no bias.
+    """
+    rated = (residuals(training_slice(users_movies, None), model.mu, model.user_bias, model.item_bias)
+             .select(F.col("userID").alias("users_ind"), F.col("itemID").alias("other"), "residual"))
+    similar = model.similarity.where("similarity > 0").select("item1", "item2", "similarity")
+    w = Window.partitionBy("users_ind", "movies_ind").orderBy(F.col("similarity").desc(), "other")
+    shift = (pairs.select("users_ind", "movies_ind").distinct().join(rated, "users_ind")
+             .withColumns({"item1": F.least("movies_ind", "other"), "item2": F.greatest("movies_ind", "other")})
+             .join(similar, ["item1", "item2"])
+             .withColumn("n", F.row_number().over(w)).where(F.col("n") <= evidence)
+             .groupBy("users_ind", "movies_ind")
+             .agg((F.sum(F.col("similarity") * F.col("residual")) / F.sum("similarity")).alias("shift")))
+    user_bias = model.user_bias.select(F.col("userID").alias("users_ind"), "bu")
+    item_bias = model.item_bias.select(F.col("itemID").alias("movies_ind"), "bi")
+    zero = F.lit(0.0)
+    base = F.lit(model.mu) + F.coalesce("bu", zero) + F.coalesce("bi", zero)
+
+    def limited(value: F.Column) -> F.Column:
+        return F.round(F.least(F.greatest(value, F.lit(1.0)), F.lit(5.0)), 6)
+
+    return (pairs.join(user_bias, "users_ind", "left").join(item_bias, "movies_ind", "left")
+            .join(shift, ["users_ind", "movies_ind"], "left")
+            .withColumns({"baseline": limited(base), "predicted": limited(base + F.coalesce("shift", zero))})
+            .drop("bu", "bi", "shift"))
+
+
+def order_by_prediction(recommended: DataFrame, users_index: DataFrame, users_movies: DataFrame,
+                        model: ItemModel) -> DataFrame:
+    """(userId, pos, movies_ind, title, predicted): each user's recommended movies, best predicted rating first."""
+    idx = users_index.select("userId", F.col("ind").alias("users_ind"))
+    w = Window.partitionBy("userId").orderBy(F.col("predicted").desc(), "movies_ind")
+    return (predict_ratings(recommended.drop("pos").join(idx, "userId"), users_movies, model)
+            .select("userId", F.row_number().over(w).cast("int").alias("pos"), "movies_ind", "title", "predicted"))
