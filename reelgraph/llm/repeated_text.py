@@ -196,14 +196,15 @@ def whole_runs(docs: DataFrame, length: int, common: list[int], buckets: int) ->
                 rows.append((bucket, True, pack(doc[at], place[at])))
             to = (gram[kept] % np.uint64(buckets)).astype(np.int64)
             for bucket, at in _by(to, kept, buckets):
-                rest = gram[at] // np.uint64(buckets)  # 40 bits tell a bucket's grams apart; a rare clash only costs a sort
+                # 40 bits tell a bucket's grams apart, as a rare clash only costs a sort; the content decides, so it goes whole.
+                rest = gram[at] // np.uint64(buckets)
                 rows.append((bucket, False, pack(doc[at], place[at], rest.astype(np.uint32), (rest >> np.uint64(32)).astype(np.uint8),
-                                                 content[at].astype(np.uint32))))
+                                                 content[at])))
             yield pd.DataFrame(rows, columns=["part", "gone", "runs"])
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         gone = [unpack(x, "i8", "i8") for x in group["runs"][group["gone"]]]
-        kept = [unpack(x, "i8", "i8", "u4", "u1", "u4") for x in group["runs"][~group["gone"]]]
+        kept = [unpack(x, "i8", "i8", "u4", "u1", "u8") for x in group["runs"][~group["gone"]]]
         out = [pd.DataFrame({"doc_id": doc, "place": place}) for doc, place in gone]
         if kept:
             doc, place, low, high, content = map(np.concatenate, zip(*kept))

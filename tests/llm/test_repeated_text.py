@@ -85,3 +85,19 @@ def test_common_passages_are_found_when_every_gram_is_frequent(spark, monkeypatc
     grams = repeated_text.batch_runs(docs.toPandas(), 50, Common([]), Powers())["gram"].value_counts()
     monkeypatch.setattr(repeated_text, "common_grams", lambda docs, length: grams[grams > 20].index.tolist())
     assert sorted(tuple(r) for r in remove_repeats(docs).collect()) == brute_force(rows, 50)
+
+
+def test_different_runs_whose_hashes_share_half_their_bits_are_kept(spark):
+    rng = random.Random(10)
+    pool = [rng.randbytes(8).hex() for _ in range(20_000)]
+    gram = pool[int(np.argmin(runs_of([g.encode() for g in pool], 16, Common([]), Powers())[3]))]  # lies in most texts as their first one
+    texts = [f"{rng.getrandbits(68):017x}{gram}{rng.getrandbits(68):017x}" for _ in range(250_000)]
+    _, _, _, grams, content = runs_of([t.encode() for t in texts], 50, Common([]), Powers())
+    seen, pair = {}, None
+    for k, key in enumerate(zip(grams.tolist(), (content & np.uint64(0xFFFFFFFF)).tolist())):
+        if key in seen:
+            pair = [(1, texts[seen[key]]), (2, texts[k])]
+            break
+        seen[key] = k
+    docs = spark.createDataFrame(pair, "doc_id long, text string").repartition(2, "doc_id")
+    assert sorted(tuple(r) for r in remove_repeats(docs).collect()) == brute_force(pair, 50)
