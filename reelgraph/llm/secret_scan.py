@@ -1,6 +1,7 @@
 """Secret scanning with a random forest that removes false positives.
 
-A pattern finds every string that could be a credential.  The forest then judges each finding by its length, character
+A pattern finds every string that could be a credential: long ones anywhere, and any value assigned to a credential's
+name.  The forest then judges each finding by its length, character
 transitions, dictionary coverage, path and neighbouring words.  All steps are Spark SQL functions and Spark ML.
 """
 
@@ -15,10 +16,21 @@ from pyspark.sql import functions as F
 
 from reelgraph.llm.storage import written
 
+_NAME = r"(?i:token|secret(?:[_-]?key)?|(?:api|access|private)[_-]?key|passw(?:or)?d|passphrase|pwd|credential|authorization|bearer)"
+_TOKEN = "[A-Za-z0-9_+/=.~-]"
+_DIGIT = "(?=[A-Za-z_+/=.~-]*+[0-9])"
+#: A value assigned to a credential's name, of any length: up to the closing quote, or to a space, quote or '<'.
+ASSIGNED = (r"(?<=[\s\"'`:=>])(?<=[:=>][\s\"'`:=>]{0,8})(?<=" + _NAME + r"[\"'`]?[\s:=>]{1,8}[\"'`]?)(?:"
+            r"(?<=\")(?:[^\"\\\r\n]++|\\.){1,200}+(?=\")|(?<=')(?:[^'\\\r\n]++|\\.){1,200}+(?=')|(?<=`)[^`\r\n]++(?=`)"
+            r"|(?![=:>])[^\s\"'`<]*[^\s\"'`<,;.)\]}>])")
 #: Strings of 16 or more token characters with a digit.  Possessive, and tried only where such a string begins.
-CANDIDATE = r"(?<![A-Za-z0-9_+/=.~-])(?=[A-Za-z_+/=.~-]*+[0-9])[A-Za-z0-9_+/=.~-]{16,}+"
+#: name=value is split at the first '=' if the value could be a credential by itself.
+_LONG = (f"(?<!{_TOKEN}){_DIGIT}(?![A-Za-z0-9_+/.~-]{{1,64}}+={_DIGIT}{_TOKEN}{{16}})(?![A-Za-z0-9_+/.~-]{{0,40}}{_NAME}=){_TOKEN}{{16,}}+"
+         f"|(?<==)(?<=(?<!{_TOKEN})[A-Za-z0-9_+/.~-]{{1,64}}=){_DIGIT}{_TOKEN}{{16,}}+"
+         f"|(?<!{_TOKEN})(?=[A-Za-z_+/.~-]*+[0-9])[A-Za-z0-9_+/.~-]{{16,64}}+(?==)")
+CANDIDATE = f"{ASSIGNED}|{_LONG}"
 #: Names that a credential is commonly assigned to, directly before it.
-KEY_NAME = r"(?i)(token|secret|api_?key|access_?key|passw(or)?d|credential|authorization|bearer)[\s\"'`:=>]{1,6}$"
+KEY_NAME = _NAME + r"[\s\"'`:=>]{1,10}$"
 NUMBERS = ["length", "transitions", "letter_pairs", "distinct_chars", "digits", "hex", "separators", "coverage"]
 WORDS = ["path", "word_before", "word_after", "mark_before", "mark_after"]
 
@@ -75,11 +87,13 @@ def with_features(findings: DataFrame, words: DataFrame) -> DataFrame:
 def rule_labels(featured: DataFrame) -> DataFrame:
     """Add `label` to findings that rules can judge, and drop the others.
 
-    1: assigned to a credential's name and not made of words or a number; 0: a plain number, the host of a mail
-    address, or mostly dictionary words.
+    1: assigned to a credential's name and not a number or only words; 0: a plain number, the host of a mail address,
+    or mostly dictionary words.
     """
-    plain = F.col("value").rlike("^[0-9._+/=~-]*$") | (F.col("mark_before") == "@") | (F.col("coverage") >= 0.5)
-    return (featured.withColumn("label", F.when(plain, 0.0).when(F.col("before").rlike(KEY_NAME), 1.0))
+    named = F.col("before").rlike(KEY_NAME)
+    worded = (F.col("coverage") >= 0.5) & ~(named & F.col("value").rlike("[0-9]"))
+    plain = F.col("value").rlike("^[0-9._+/=~-]*$") | (F.col("mark_before") == "@") | worded
+    return (featured.withColumn("label", F.when(plain, 0.0).when(named, 1.0))
             .where("label is not null"))
 
 
@@ -117,12 +131,24 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, path: str = "source
 
 
 def redact(docs: DataFrame, mark: str = "[secret]", broadcast_docs: int = 200_000, **options) -> DataFrame:
-    """The rows of `docs`, all columns, with every secret in `text` replaced by `mark`."""
-    secrets = written(scan(docs, **options).where("is_secret").groupBy("doc_id").agg(F.collect_set("value").alias("__secrets")), "secrets")
+    """The rows of `docs`, all columns, with every secret in `text` replaced by `mark`.
+
+    Secrets of eight or more characters are replaced wherever they occur, shorter ones only where they were found.
+    """
+    found = F.collect_set(F.struct("start", "value"))
+    secrets = written(scan(docs, **options).where("is_secret").groupBy("doc_id").agg(found.alias("__secrets")), "secrets")
     if secrets.count() <= broadcast_docs:
         secrets = F.broadcast(secrets)
-    # The longest go first, as one may be part of another.
-    ordered = F.array_sort("__secrets", lambda a, b: F.length(b) - F.length(a))
-    clean = F.aggregate(ordered, F.col("text"), lambda text, value: F.replace(text, value, F.lit(mark)))
+
+    def cut(text: Column, secret: Column) -> Column:
+        start, size = secret["start"].cast("int"), F.length(secret["value"])
+        rest = F.substring(text, start + size + 1, F.length(text))
+        return F.when(F.substring(text, start + 1, size) == secret["value"], F.concat(F.left(text, start), F.lit(mark), rest)).otherwise(text)
+
+    # From the last place to the first, so that places stay valid; then the longest go first, as one may be part of another.
+    placed = F.aggregate(F.reverse(F.array_sort("__secrets")), F.col("text"), cut)
+    long = F.array_distinct(F.transform(F.filter("__secrets", lambda s: F.length(s["value"]) >= 8), lambda s: s["value"]))
+    ordered = F.array_sort(long, lambda a, b: F.length(b) - F.length(a))
+    clean = F.aggregate(ordered, placed, lambda text, value: F.replace(text, value, F.lit(mark)))
     joined = docs.join(secrets, "doc_id", "left")
     return joined.withColumn("text", F.when(F.col("__secrets").isNull(), F.col("text")).otherwise(clean)).select(docs.columns)

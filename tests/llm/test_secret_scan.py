@@ -54,3 +54,18 @@ def test_given_labels_and_tables_without_findings(spark):
 def test_long_strings_are_scanned_in_linear_time(spark):
     docs = spark.createDataFrame([(1, "a" * 300_000, None, None), (2, "1" * 300_000, None, None)], ROW)
     assert [(r.doc_id, r.start) for r in secret_scan.candidates(docs).collect()] == [(2, 0)]
+
+
+def test_short_and_assigned_credentials_are_found_and_replaced(spark):
+    rng = random.Random(11)
+    key = made_up_secret(rng)
+    # All credentials are made up for the test.
+    cases = [('password = "Tr0ub4dor&3"', "Tr0ub4dor&3"), ("passwd: hunter2secret1", "hunter2secret1"), (f"API_KEY={key}", key),
+             ('secret = "QwErTyUiOpAsDfGhJkLz"', "QwErTyUiOpAsDfGhJkLz"), ("{'pwd': 'x7 q\u00e9'}", "x7 q\u00e9"), (f"build={key}", key),
+             ("password=ab=c1.", "ab=c1"), ("pin=ab12cd34ef56g", "pin=ab12cd34ef56g"), (f"{key}={key[::-1]}", key)]
+    docs = spark.createDataFrame([(k, f"an x7 river {text} walks", "src1", None) for k, (text, _) in enumerate(cases)], ROW)
+    found = {(r.doc_id, r.value) for r in secret_scan.candidates(docs).collect()}
+    assert found == {(k, value) for k, (_, value) in enumerate(cases)} | {(len(cases) - 1, key[::-1])}
+    clean = {r.doc_id: r.text for r in secret_scan.redact(docs).collect()}
+    for k in (0, 1, 2, 3, 4, 6):
+        assert clean[k] == f"an x7 river {cases[k][0].replace(cases[k][1], '[secret]')} walks"
