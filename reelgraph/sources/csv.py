@@ -9,9 +9,11 @@ null.
 
 Reading is PERMISSIVE with a corrupt-record column: a line with too few or too
 many fields, or a value that does not parse as its declared type, is not
-dropped or altered but routed, with its text, to the quarantine.  Quoted values
-may hold line breaks, so a file is read by one task; large exports come as many
-files, each with a header, and those are read in parallel.
+dropped or altered but routed, with its text, to the quarantine.  Tables without
+string columns are read by byte ranges, so one large file is shared by many
+tasks.  Quoted strings may hold line breaks, so a file of a table with strings is
+read by one task; large exports of those come as many files, each with a header,
+and those are read in parallel.
 """
 
 from __future__ import annotations
@@ -27,8 +29,10 @@ CORRUPT = "_corrupt_record"
 NULL_MARKER = "\u0000"
 
 
-def blank_lines(spark: SparkSession, path: str) -> DataFrame:
+def blank_lines(spark: SparkSession, path: str, quoted_breaks: bool) -> DataFrame:
     """(line): every blank line outside quoted values, which the CSV reader skips without a word."""
+    if not quoted_breaks:
+        return spark.read.text(path).select(F.col("value").alias("line")).where(F.col("line").rlike(r"^[\x00-\x20]*\z"))
     text = spark.read.text(path, wholetext=True).select(F.regexp_replace("value", r'"[^"]*+"', "x").alias("value"))
     lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
     return text.where("value <> ''").select(F.explode(lines).alias("line")).where(F.trim("line") == "")
@@ -39,10 +43,11 @@ def read_csv_with_quarantine(spark: SparkSession, path: str, schema: T.StructTyp
 
     ``quarantine`` has one row per rejected record: ``line`` (its text) and ``reason``.
     """
+    quoted_breaks = any(isinstance(f.dataType, T.StringType) for f in schema.fields)
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
     raw = (spark.read.schema(with_corrupt)
            .option("header", True)
-           .option("multiLine", True)
+           .option("multiLine", quoted_breaks)
            .option("quote", '"')
            .option("escape", '"')
            .option("nullValue", NULL_MARKER)
@@ -55,7 +60,7 @@ def read_csv_with_quarantine(spark: SparkSession, path: str, schema: T.StructTyp
     good = raw.where(F.col(CORRUPT).isNull()).select(*[f.name for f in schema.fields])
     bad = raw.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line"),
                                                        F.lit("does_not_fit_schema").alias("reason"))
-    return good, bad.union(blank_lines(spark, path).withColumn("reason", F.lit("blank_line")))
+    return good, bad.union(blank_lines(spark, path, quoted_breaks).withColumn("reason", F.lit("blank_line")))
 
 
 def read_table_csv(spark: SparkSession, path: str, table: str) -> tuple[DataFrame, DataFrame]:

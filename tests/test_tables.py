@@ -9,7 +9,7 @@ from reelgraph.operators.catalogue import genre_ratings_by_year, with_event_time
 from reelgraph.operators.dense_ids import extend_users_index
 from reelgraph.plans.layout import keyed_matrix_layout
 from reelgraph.sources.csv import read_table_csv
-from reelgraph.sources.tables import TableStore
+from reelgraph.sources.tables import SCHEMAS, TableStore
 
 
 def test_a_store_replaces_a_table_and_replays_a_batch(spark, tmp_path):
@@ -70,3 +70,19 @@ def test_genre_ratings_by_year(spark):
     ratings = with_event_time(spark.createDataFrame(rows, "movieId long, rating double, timestamp int"))
     got = sorted((tuple(r) for r in genre_ratings_by_year(genres, ratings).collect()), key=str)
     assert got == [("", 1970, 2, 3.0), ("Drama", 1970, 2, 3.0), ("Drama", 1971, 1, 5.0), ("Drama", None, 1, 1.0)]
+
+
+def test_one_large_csv_file_without_strings_is_read_by_many_tasks(spark, tmp_path):
+    names = SCHEMAS["ratings"].fieldNames()
+    values = {"rating": "3.5"}
+    lines = [",".join(values.get(name, str(k)) for name in names) for k in range(1, 3001)]
+    (tmp_path / "ratings.csv").write_text("\n".join([",".join(names), *lines[:1500], "", " \t", "1,x", *lines[1500:]]) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        rows, bad = read_table_csv(spark, str(tmp_path / "ratings.csv"), "ratings")
+        assert len(rows.inputFiles()) > 1
+        assert sorted(r[0] for r in rows.collect()) == list(range(1, 3001))
+        assert sorted((r.reason, r.line) for r in bad.collect()) == [("blank_line", ""), ("blank_line", " \t"), ("does_not_fit_schema", "1,x")]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
