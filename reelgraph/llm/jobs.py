@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgraph.llm import decontaminate, jaccard_join, packing, personal_data, quality_model, quality_rules, repeated_text, secret_scan, token_counts
+from reelgraph.llm import (decontaminate, jaccard_join, near_copies, packing, personal_data, phrases, quality_model, quality_rules,
+                           repeated_text, secret_scan, token_counts, word_runs)
 
 #: Tokenizer file used for packing, in the folder named by TOKENIZER_DIR.
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -80,3 +81,25 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     return (personal_data.find_personal_data(read(spark, data_dir, "documents"))
             .withColumn("spans", personal_data.spans_text()))
+
+
+def run_summaries(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of words in each text, the longest one, and checksums of all runs and of the words left."""
+    found = word_runs.find_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"),
+                                                                 (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (found.withColumn("longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+                    (-F.col("longest.period")).alias("period"), F.expr("1000 * longest.length div (-longest.period)").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def phrases_of_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(read(spark, data_dir, "documents"))
+
+
+def signature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies by MinHash signatures: 80 percent of four-word shingles in common."""
+    return near_copies.near_copies(read(spark, data_dir, "documents"), width=4, percent=80)
