@@ -103,7 +103,7 @@ def _counts(docs: DataFrame, proposed: BitTable, frequent: BitTable | None = Non
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         end = np.uint64(hashes[b"."])
-        for batch in portions(batches):
+        for batch in portions(batches, 2_000_000):
             words = [hashes.of(tokens(text)) for text in batch["text"]]
             lengths = [len(w) for w in words]
             doc = np.repeat(batch["doc_id"].to_numpy(np.int64), lengths)
@@ -115,8 +115,10 @@ def _counts(docs: DataFrame, proposed: BitTable, frequent: BitTable | None = Non
             for size, ((key, _), chosen) in enumerate(zip(keys, counted(keys, proposed, frequent)), 1):
                 if size in sizes:
                     at = np.flatnonzero(chosen)
-                    key, first, n = np.unique(key[at], return_index=True, return_counts=True)
-                    parts.append((key, np.full(len(key), size), n, doc[at[first]], proposed.holds(key)))
+                    at = at[np.argsort(key[at])]
+                    first = np.flatnonzero(np.append(True, key[at[1:]] != key[at[:-1]])[:len(at)])
+                    n, at = np.diff(np.append(first, len(at))), at[first]
+                    parts.append((key[at], np.full(len(at), size), n, doc[at], proposed.holds(key[at])))
             if 1 in sizes and frequent is None:
                 key, group = np.unique(np.repeat(seeds, lengths)[~ends], return_counts=True)
                 parts.append((key, np.zeros(len(key), int), group, np.zeros(len(key), int), np.ones(len(key), bool)))
@@ -124,7 +126,7 @@ def _counts(docs: DataFrame, proposed: BitTable, frequent: BitTable | None = Non
             yield pd.DataFrame({"key": key.view(np.int64), "size": size, "n": n, "doc_id": doc, "proposed": known})
 
     return (docs.mapInPandas(run, "key long, size int, n long, doc_id long, proposed boolean")
-            .groupBy("key", "size").agg(F.sum("n").alias("n"), F.min("doc_id").alias("doc_id"), F.max("proposed").alias("proposed")))
+            .groupBy("key").agg(F.max("size").alias("size"), F.sum("n").alias("n"), F.min("doc_id").alias("doc_id"), F.max("proposed").alias("proposed")))
 
 
 def _proposals(docs: DataFrame, min_count: int, fraction: float, bits: int) -> BitTable:
@@ -179,7 +181,7 @@ def _with_words(docs: DataFrame, phrases: DataFrame) -> DataFrame:
             .dropDuplicates(["key"]))
 
 
-def mine_phrases(docs: DataFrame, min_count: int = 30, top: int = 2000, fraction: float = 0.2, filter_bits: int = 26) -> DataFrame:
+def mine_phrases(docs: DataFrame, min_count: int = 30, top: int = 2000, fraction: float = 0.1, filter_bits: int = 26) -> DataFrame:
     """(lang, rank, phrase, a, l, r, n, score): the `top` phrases of two to four words of each language.
 
     `docs` has doc_id, text and lang; other columns are ignored.  A phrase occurs `a` times, at least `min_count`.  Cut
