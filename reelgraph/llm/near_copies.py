@@ -6,8 +6,9 @@
    with at most `ERRORS` differing numbers, so every chunk is indexed once for each way to leave that many numbers out.
 3. Documents of a shared key are first held against one representative.  This joins large groups of copies without
    comparing their members with each other.
-4. What is left, pairs of documents of one key that aren't joined yet, is compared completely, in blocks: first by
-   signature, then by the full sets.  Every pair of signatures within the threshold is joined or confirmed in this way.
+4. What isn't joined yet is compared in blocks, by signature and then by a sketch of the sets.  At first, each document
+   is held against its nearest one of another group only, which joins most of what belongs together.  After that, all
+   pairs of different groups that pass are confirmed or refused by their full sets, so no such pair is left out.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ DISTANCE = CHUNKS * (ERRORS + 1) - 1
 _SEEDS = mix(np.arange(1, 2 * NUMBERS + 1, dtype=np.uint64))
 _XOR, _FACTORS = _SEEDS[:NUMBERS, None], _SEEDS[NUMBERS:, None] | np.uint64(1)
 _TAGS = mix(np.arange(101, 101 + NUMBERS, dtype=np.uint64)).reshape(CHUNKS, CHUNK)
+#: Most n-grams in a sketch.
+SKETCH = 256
 #: Bytes of an id, its hash and its text's hash in a broadcast table.
 ID_BYTES = 64
 
@@ -60,6 +63,38 @@ def index_keys(numbers: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
+def promising(one: np.ndarray, two: np.ndarray, sketches: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which pairs of sketches may belong to linked sets.
+
+    A sketch is the start of a set in sorted order.  Up to where both sketches reach, the sets are known, which is a
+    fair sample of them; a pair is refused five and a half standard deviations below `percent`, and at once if both
+    sketches hold their whole sets.
+    """
+    good = np.zeros(len(one), bool)
+    if not len(one):
+        return good
+    sizes = np.array([len(s) for s in sketches])
+    starts = np.cumsum(sizes) - sizes
+    values, ids = np.unique(np.concatenate(sketches), return_inverse=True)
+    reach = np.where(sizes < SKETCH, len(values), ids[starts + sizes - 1])
+    held = np.zeros(len(values), bool)
+    order = np.argsort(one, kind="stable")
+    for pairs in np.split(order, np.flatnonzero(np.diff(one[order])) + 1):
+        a, b = one[pairs[0]], two[pairs]
+        own = ids[starts[a]:starts[a] + sizes[a]]
+        held[own] = True
+        ends = np.cumsum(sizes[b])
+        at = np.arange(ends[-1]) + np.repeat(starts[b] - ends + sizes[b], sizes[b])
+        end = np.minimum(reach[a], reach[b])
+        known = ids[at] <= np.repeat(end, sizes[b])
+        shared = np.add.reduceat(known & held[ids[at]], ends - sizes[b], dtype=np.int64)
+        union = np.add.reduceat(known, ends - sizes[b], dtype=np.int64) + np.searchsorted(own, end, "right") - shared
+        slack = np.where(end < len(values), 5.5 * np.sqrt(union * percent * (100 - percent)), 0)
+        good[pairs] = 100 * shared + slack >= percent * union
+        held[own] = False
+    return good
+
+
 def linked(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
     """Whether two n-gram sets have at least `percent` of their n-grams in common."""
     if 100 * min(len(one), len(two)) < percent * max(len(one), len(two)):
@@ -69,7 +104,7 @@ def linked(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
 
 
 def _signed(docs: DataFrame, width: int) -> DataFrame:
-    """(node, doc_id, text_hash, n_shingles, content, signature, keys); copies in one batch carry their signature once."""
+    """(node, doc_id, text_hash, n_shingles, content, signature, sketch, keys); copies in one batch are signed once."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
@@ -77,15 +112,18 @@ def _signed(docs: DataFrame, width: int) -> DataFrame:
             for doc_id, text_hash, text in batch.itertuples(index=False):
                 grams = gram_set(text, width, hashes)
                 content = xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else b""
-                numbers = None if content in seen else signature(grams)
+                signed = None, None, None
+                if content not in seen:
+                    numbers = signature(grams)
+                    sketch = (grams[:SKETCH] >> np.uint64(32)).astype(np.uint32)
+                    signed = numbers.tobytes(), sketch.tobytes(), index_keys(numbers).view(np.int64)
                 seen.add(content)
-                rows.append((doc_id, text_hash, len(grams), content, *((None, None) if numbers is None else
-                                                                       (numbers.tobytes(), index_keys(numbers).view(np.int64)))))
-            frame = pd.DataFrame(rows, columns=["doc_id", "text_hash", "n_shingles", "content", "signature", "keys"])
+                rows.append((doc_id, text_hash, len(grams), content, *signed))
+            frame = pd.DataFrame(rows, columns=["doc_id", "text_hash", "n_shingles", "content", "signature", "sketch", "keys"])
             yield frame.astype({"doc_id": "Int64"})
 
     return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-            .mapInPandas(run, "doc_id long, text_hash long, n_shingles long, content binary, signature binary, keys array<long>")
+            .mapInPandas(run, "doc_id long, text_hash long, n_shingles long, content binary, signature binary, sketch binary, keys array<long>")
             .select(F.monotonically_increasing_id().alias("node"), "*"))
 
 
@@ -114,55 +152,62 @@ def _confirmed(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, width: int,
                    .mapInPandas(run, "a long, b long"), "links")
 
 
-def close_pairs(rows: pd.DataFrame, nearest: bool) -> pd.DataFrame:
-    """Pairs of rows of one block, in different groups, whose signatures are within the threshold.
+def _first_shared_key(differ: np.ndarray) -> np.ndarray:
+    """Number of the first key that two signatures share, by the places in which they differ."""
+    differ = differ.reshape(-1, CHUNKS, CHUNK)
+    shared = [~np.delete(differ, left_out, axis=2).any(axis=2) for left_out in map(list, combinations(range(CHUNK), ERRORS))]
+    return np.concatenate(shared, axis=1).argmax(axis=1)
+
+
+def close_pairs(rows: pd.DataFrame, percent: int, nearest: bool) -> pd.DataFrame:
+    """(a, b, far): pairs of rows of one block, in different groups, whose signatures are within the threshold.
 
-    Rows have block, crossing, side, node, joined and signature.  Rows of a crossing block are only compared with the
-    other side.  With `nearest`, one closest pair of each two groups is enough.
+    Rows have block, crossing, side, slot (the number of the block's key), node, joined, n_shingles, signature and sketch.
+    Rows of a crossing block are only compared with the other side.  A pair is given in the block of its first shared key
+    alone.  With `nearest`, each `a` has its closest `b` only, and pairs are given both ways.
     """
-    rows = rows.sort_values("block", kind="stable")
-    block, crossing, side, node, group = (rows[c].to_numpy() for c in ("block", "crossing", "side", "node", "joined"))
+    rows = rows.sort_values(["block", "n_shingles"], kind="stable")
+    block, crossing, side, slot, node, group, size = (rows[c].to_numpy() for c in ("block", "crossing", "side", "slot", "node", "joined", "n_shingles"))
     numbers = np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(-1, NUMBERS)
-    out = [np.zeros((5, 0), np.int64)]
+    out = [np.zeros((3, 0), np.int64)]
     at, step = np.arange(len(rows)), 0
     while len(at):
         step += 1
         at = at[at + step < len(rows)]
-        at = at[block[at] == block[at + step]]
+        at = at[(block[at] == block[at + step]) & (100 * size[at] >= percent * size[at + step])]
         one = at[(group[at] != group[at + step]) & (~crossing[at] | (side[at] != side[at + step]))]
-        far = (numbers[one] != numbers[one + step]).sum(axis=1)
-        one, far = one[far <= DISTANCE], far[far <= DISTANCE]
-        two = one + step
-        turn = group[one] > group[two]
-        one, two = np.where(turn, two, one), np.where(turn, one, two)
-        out.append(np.stack([group[one], group[two], far, node[one], node[two]]))
-    found = pd.DataFrame(np.concatenate(out, axis=1).T, columns=["group_a", "group_b", "far", "a", "b"])
+        differ = numbers[one] != numbers[one + step]
+        # True is the byte 1, so eight places are added at once.
+        far = (differ.view(np.uint64).sum(axis=1) * np.uint64(0x0101010101010101) >> np.uint64(56)).astype(np.int64)
+        close = far <= DISTANCE
+        close[close] = _first_shared_key(differ[close]) == slot[one[close]]
+        out.append(np.stack([one[close], one[close] + step, far[close]]))
+    one, two, far = np.concatenate(out, axis=1)
+    good = promising(one, two, [np.frombuffer(s, np.uint32) for s in rows["sketch"]], percent)
+    found = pd.DataFrame({"a": node[one[good]], "b": node[two[good]], "far": far[good]})
     if nearest:
-        return found.sort_values("far", kind="stable").drop_duplicates(["group_a", "group_b"])
-    return found.drop_duplicates(["a", "b"])
+        found = pd.concat([found, found.rename(columns={"a": "b", "b": "a"})])
+        found = found.sort_values("far", kind="stable").drop_duplicates("a")
+    return found[["a", "b", "far"]]
 
 
-def _open_pairs(shared: DataFrame, nodes: DataFrame, groups: DataFrame | None, nearest: bool, block_rows: int) -> DataFrame:
+def _open_pairs(shared: DataFrame, nodes: DataFrame, groups: DataFrame, percent: int, nearest: bool, block_rows: int) -> DataFrame:
     """Pairs (a, b) of nodes that share a key, are within the threshold and aren't in one group yet."""
-    joined = F.col("node")
-    if groups is not None:
-        shared, joined = shared.join(groups, "node", "left"), F.coalesce("component", "node")
-    rows = written(shared.select("key", "node", joined.alias("joined")), "joined")
+    rows = written(shared.join(groups, "node", "left").select("key", "slot", "node", F.coalesce("component", "node").alias("joined")), "joined")
     mixed = (rows.groupBy("key").agg(F.count("*").alias("n"), F.min("joined").alias("low"), F.max("joined").alias("high"))
              .where("low < high").select("key", F.ceil(F.col("n") / block_rows).cast("int").alias("cuts")))
-    other = F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))
-    rows = (rows.join(mixed, "key").withColumn("side", F.pmod(F.xxhash64("node"), "cuts").cast("int")).withColumn("other", other)
+    # A large key's rows are dealt to sides; each two sides make a block, and so does each side alone.
+    rows = (rows.join(mixed, "key").withColumn("side", F.pmod(F.xxhash64("node"), "cuts").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cuts") - 1)))
             .select(F.xxhash64("key", F.least("side", "other"), F.greatest("side", "other")).alias("block"),
-                    (F.col("side") != F.col("other")).alias("crossing"), "side", "node", "joined"))
-    # A block of two different sides gets its rows from both; a side's own block gets them once.
+                    (F.col("side") != F.col("other")).alias("crossing"), "side", "slot", "node", "joined"))
     rows = written(rows, "blocks")
-    parts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows.count() / (50 * block_rows)))
-    found = (rows.join(nodes.select("node", "signature"), "node").withColumn("part", F.pmod("block", F.lit(parts)))
-             .groupBy("part").applyInPandas(lambda group: close_pairs(group, nearest), "group_a long, group_b long, far long, a long, b long"))
+    parts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows.count() / (10 * block_rows)))
+    found = (rows.join(nodes.select("node", "n_shingles", "signature", "sketch"), "node").withColumn("part", F.pmod("block", F.lit(parts)))
+             .groupBy("part").applyInPandas(lambda group: close_pairs(group, percent, nearest), "a long, b long, far long"))
     if nearest:
-        best = F.min(F.struct("far", "a", "b")).alias("best")
-        return found.groupBy("group_a", "group_b").agg(best).select("best.a", "best.b")
-    return found.select("a", "b").distinct()
+        found = found.groupBy("a").agg(F.min(F.struct("far", "b")).alias("best")).select("a", "best.b")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, block_rows: int = 2000) -> DataFrame:
@@ -182,7 +227,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, block_rows:
                       .select("node", "doc_id", "n_shingles", F.coalesce("first", "node").alias("first")), "classes")
     nodes = signed.join(firsts.select(F.col("first").alias("node")), "node", "left_semi")
 
-    keyed = nodes.select("node", F.explode("keys").alias("key"))
+    keyed = nodes.select("node", F.posexplode("keys").alias("slot", "key"))
     common = keyed.groupBy("key").agg(F.min("node").alias("representative"), F.count("*").alias("n")).where("n > 1").drop("n")
     shared = written(keyed.join(common, "key"), "shared")
     star = (shared.where("node <> representative").groupBy("node", "representative").agg(F.count("*").alias("n"))
@@ -190,7 +235,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, block_rows:
             .select((-F.col("best.col2")).alias("a"), F.col("node").alias("b")))
     links = _confirmed(docs, nodes, star, width, percent)
     for nearest in (True, False):
-        found = _open_pairs(shared.select("key", "node"), nodes, connected_components(links), nearest, block_rows)
+        found = _open_pairs(shared.drop("representative"), nodes, connected_components(links), percent, nearest, block_rows)
         links = links.union(_confirmed(docs, nodes, found, width, percent))
     groups = connected_components(links).withColumnRenamed("node", "first")
     rows = classes.join(groups, "first", "left").withColumn("group", F.coalesce("component", "first"))
