@@ -112,29 +112,33 @@ def runs_of(texts: list[bytes], length: int, common: Common, powers: Powers) ->
 
 
 def batch_runs(batch: pd.DataFrame, length: int, common: Common, powers: Powers) -> pd.DataFrame:
-    """Runs of a batch of documents: (doc, place, gram, content)."""
-    parts, texts, ids, size = [], [], [], 0
+    """Runs of a batch of documents: (doc, place, gram, content).
+
+    Long texts are read through windows that share `length` - 1 bytes, so each string starts in exactly one of them.
+    """
+    parts, texts, ids, offsets, size = [], [], [], [], 0
 
     def flush() -> None:
         text, start, count, gram, content = runs_of(texts, length, common, powers)
-        parts.append((np.array(ids, np.int64)[text], start * 256 + count, gram, content))
+        parts.append((np.array(ids, np.int64)[text], (np.array(offsets, np.int64)[text] + start) * 256 + count, gram, content))
 
     for doc_id, text in zip(batch["doc_id"], batch["text"]):
         raw = (text or "").encode("utf-8", "surrogatepass")
-        if len(raw) >= length:
-            texts.append(raw)
+        for begin in range(0, len(raw) - length + 1, CHUNK):
+            texts.append(raw[begin:begin + CHUNK + length - 1])
             ids.append(doc_id)
-            size += len(raw)
-        if size >= CHUNK:
-            flush()
-            texts, ids, size = [], [], 0
+            offsets.append(begin)
+            size += len(texts[-1])
+            if size >= CHUNK:
+                flush()
+                texts, ids, offsets, size = [], [], [], 0
     if texts:
         flush()
     columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0, t) for t in ("i8", "i8", "u8", "u8")]
     return pd.DataFrame(dict(zip(("doc", "place", "gram", "content"), columns)))
 
 
-def portions(batches: Iterator[pd.DataFrame], most: int = 5_000_000) -> Iterator[pd.DataFrame]:
+def portions(batches: Iterator[pd.DataFrame], most: int = 2_000_000) -> Iterator[pd.DataFrame]:
     """The batches cut to about `most` characters of text each, so that memory does not follow the length of texts."""
     for batch in batches:
         part = batch["text"].map(len, na_action="ignore").fillna(0).cumsum() // most
@@ -254,8 +258,14 @@ def refined_buckets(raw: bytes, starts: np.ndarray, length: int) -> np.ndarray:
     return pointer[starts]
 
 
-def refine(group: pd.DataFrame, length: int) -> pd.DataFrame:
-    """(doc_id, place) of the repeated suffixes among runs given with their bytes."""
+def refine(group: pd.DataFrame, length: int, at_once: int = 1_000_000) -> pd.DataFrame:
+    """(doc_id, place) of the repeated suffixes among runs given with their bytes, refined some buckets at a time."""
+    group = group.sort_values("bucket", kind="stable")
+    part = (group["piece"].map(len).cumsum() // at_once).groupby(group["bucket"]).transform("first")
+    return pd.concat([_refined(rows, length) for _, rows in group.groupby(part)], ignore_index=True)
+
+
+def _refined(group: pd.DataFrame, length: int) -> pd.DataFrame:
     sizes = group["piece"].map(len).to_numpy(np.int64)
     counts = sizes - length + 1
     begin = np.cumsum(sizes) - sizes
@@ -276,13 +286,18 @@ def refine(group: pd.DataFrame, length: int) -> pd.DataFrame:
 
 def cut(text: bytes, places: np.ndarray, length: int) -> tuple[int, int, int, str]:
     """Bytes, removed bytes, removed spans and the hash of what is left, for a text with repeated suffixes at `places`."""
-    raw = np.frombuffer(text, np.uint8)
-    start = np.minimum(places // 256, len(raw))
-    end = np.minimum(places // 256 + places % 256 + length - 1, len(raw))
-    change = np.bincount(start, minlength=len(raw) + 1) - np.bincount(end, minlength=len(raw) + 1)
-    removed = np.cumsum(change)[:len(raw)] > 0
-    spans = int(removed[:1].sum() + (removed[1:] & ~removed[:-1]).sum())
-    return len(raw), int(removed.sum()), spans, hashlib.sha256(raw[~removed].tobytes()).hexdigest()
+    places = np.sort(places)
+    places = places[places // 256 < len(text)]
+    start = places // 256
+    end = np.maximum.accumulate(np.minimum(start + places % 256 + length - 1, len(text)))
+    first = np.flatnonzero(np.append(True, start[1:] > end[:-1])[:len(start)])
+    last = np.append(first[1:], len(start))[:len(first)] - 1
+    kept, removed, done = hashlib.sha256(), 0, 0
+    for begin, stop in zip(start[first].tolist(), end[last].tolist()):
+        kept.update(memoryview(text)[done:begin])
+        removed, done = removed + stop - begin, stop
+    kept.update(memoryview(text)[done:])
+    return len(text), removed, len(first), kept.hexdigest()
 
 
 def _with_text(docs: DataFrame, places: DataFrame, broadcast_ids: int) -> DataFrame:

@@ -49,6 +49,14 @@ def test_removal_matches_brute_force(spark):
     assert remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_texts_longer_than_one_window(spark):
+    rng = random.Random(8)
+    long = "".join(rng.choices("abcdefghijklmnop ", k=2 * repeated_text.CHUNK + 900))
+    edge = repeated_text.CHUNK
+    rows = [(1, long), (2, "x" * 30 + long[edge - 400:edge + 300] + "y" * 30), (3, long[90_000:edge + 40] + "z" + long[edge + 41:])]
+    assert sorted(tuple(r) for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()) == brute_force(rows, 50)
+
+
 def test_repeated_ids_and_null_ids(spark):
     text = "0123456789" * 7
     rows = [(1, text), (1, text), (None, text), (2, text)]
