@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgraph.operators import approx, catalogue, cleaning, console, dense_ids, feed, item_knn, recommend, user_knn
+from reelgraph.operators import approx, catalogue, cleaning, console, dense_ids, feed, history, item_knn, recommend, user_knn
 from reelgraph.plans.layout import keyed_matrix_layout
 from reelgraph.plans.prepare import prepare_all
 from reelgraph.plans.prepared import Prepared, users_movies
@@ -472,6 +472,21 @@ def run_user_neighbours_for_requests(spark: SparkSession, data_dir: str, k: int
     return user_knn.neighbours_for_users(p.ratings, served.select("userId").distinct(), k, more_than)
 
 
+def run_rating_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each served request's user's ratings as they stood when the line was typed."""
+    src = Inputs(spark, data_dir)
+    served = console.served_lines(console.parse_console_inputs(src.rec_requests))
+    asked = served.join(src.rec_requests.select("request_id", F.col("typed_at").alias("at")), "request_id")
+    periods = history.rating_periods(Prepared(spark, data_dir).ratings, src.rating_events)
+    store = TableStore(spark)
+    return history.ratings_as_of(store.write("served_requests", asked), store.write("rating_periods", periods))
+
+
+def run_next_movie_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which movie users rate next after each movie within one sitting."""
+    return history.next_movie_transitions(Prepared(spark, data_dir).ratings)
+
+
 # ---------------------------------------------------------------- sources, layout and whole runs
 
 

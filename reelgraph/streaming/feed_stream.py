@@ -85,7 +85,7 @@ def fold_latest(parts: DataFrame) -> DataFrame:
             .select("userId", "movieId", *[f"e.{c}" for c in _EVENT]))
 
 
-def _folded_paths(store: TableStore, base: str, parts: str, before: str | None = None) -> list[str]:
+def folded_paths(store: TableStore, base: str, parts: str, before: str | None = None) -> list[str]:
     """The newest compacted version of ``base`` before ``before``, then the ``parts`` after it."""
     bases = store.tagged_parts(base, before=before)
     base_tag, base_paths = (bases[-1][0], [bases[-1][1]]) if bases else (None, [])
@@ -94,13 +94,13 @@ def _folded_paths(store: TableStore, base: str, parts: str, before: str | None =
 
 def latest_events(store: TableStore, before: str | None = None) -> DataFrame | None:
     """The deciding event per pair over every batch tagged before ``before`` (all when None)."""
-    paths = _folded_paths(store, LATEST_BASE, LATEST_PARTS, before)
+    paths = folded_paths(store, LATEST_BASE, LATEST_PARTS, before)
     return fold_latest(store.spark.read.parquet(*paths)) if paths else None
 
 
 def summed_deltas(store: TableStore, before: str | None = None) -> DataFrame | None:
     """(userId, n, s): the statistics changes of every batch tagged before ``before``."""
-    paths = _folded_paths(store, STATS_BASE, STATS_DELTAS, before)
+    paths = folded_paths(store, STATS_BASE, STATS_DELTAS, before)
     if not paths:
         return None
     return (store.spark.read.parquet(*paths).select("userId", "n", "s")

@@ -3,7 +3,7 @@
 import pytest
 
 from reelgraph import jobs
-from reelgraph.operators import catalogue, cleaning, console, feed, user_knn
+from reelgraph.operators import catalogue, cleaning, console, feed, history, user_knn
 from helpers import assert_same_rows, duck_rows
 
 CASES = [
@@ -24,6 +24,8 @@ CASES = [
     ("quarantine_bad_events", jobs.run_quarantine_bad_events, feed.QUARANTINE_BAD_EVENTS_SQL),
     ("upsert_rating_events", jobs.run_upsert_rating_events, feed.UPSERT_RATING_EVENTS_SQL),
     ("parse_console_inputs", jobs.run_parse_console_inputs, console.PARSE_CONSOLE_INPUTS_SQL),
+    ("rating_as_of", jobs.run_rating_as_of, history.RATING_AS_OF_SQL),
+    ("next_movie_transitions", jobs.run_next_movie_transitions, history.NEXT_MOVIE_TRANSITIONS_SQL),
 ]
 
 
