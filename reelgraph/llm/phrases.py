@@ -103,7 +103,7 @@ def _counts(docs: DataFrame, proposed: BitTable, frequent: BitTable | None = Non
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         end = np.uint64(hashes[b"."])
-        for batch in portions(batches):
+        for batch in portions(batches, 1_000_000):
             words = [hashes.of(tokens(text)) for text in batch["text"]]
             lengths = [len(w) for w in words]
             doc = np.repeat(batch["doc_id"].to_numpy(np.int64), lengths)
