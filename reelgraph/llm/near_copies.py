@@ -6,9 +6,9 @@
    with at most `ERRORS` differing numbers, so every chunk is indexed once for each way to leave that many numbers out.
 3. Documents of a shared key are first held against one representative.  This joins large groups of copies without
    comparing their members with each other.
-4. What isn't joined yet is compared in blocks, by signature and then by a sketch of the sets.  At first, each document
-   is held against its nearest one of another group only, which joins most of what belongs together.  After that, all
-   pairs of different groups that pass are confirmed or refused by their full sets, so no such pair is left out.
+4. What isn't joined yet is compared in blocks, by signature.  At first, each document is held against its nearest one
+   of another group only, which joins most of what belongs together.  After that, all pairs of different groups within
+   the threshold are compared by sketches of their sets, and those that pass by their full sets.
 """
 
 from __future__ import annotations
@@ -63,7 +63,12 @@ def index_keys(numbers: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
-def promising(one: np.ndarray, two: np.ndarray, sketches: list[np.ndarray], percent: int) -> np.ndarray:
+def sketch(grams: np.ndarray) -> bytes:
+    """The start of a sorted set, three bytes for each n-gram."""
+    return (grams[:SKETCH] >> np.uint64(40)).astype(">u4").view(np.uint8).reshape(-1, 4)[:, 1:].tobytes()
+
+
+def promising(one: np.ndarray, two: np.ndarray, sketches: pd.Series, percent: int) -> np.ndarray:
     """Which pairs of sketches may belong to linked sets.
 
     A sketch is the start of a set in sorted order.  Up to where both sketches reach, the sets are known, which is a
@@ -73,9 +78,10 @@ def promising(one: np.ndarray, two: np.ndarray, sketches: list[np.ndarray], perc
     good = np.zeros(len(one), bool)
     if not len(one):
         return good
-    sizes = np.array([len(s) for s in sketches])
+    sizes = sketches.map(len).to_numpy() // 3
     starts = np.cumsum(sizes) - sizes
-    values, ids = np.unique(np.concatenate(sketches), return_inverse=True)
+    high, middle, low = np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, 3).T.astype(np.uint32)
+    values, ids = np.unique((high << 16) + (middle << 8) + low, return_inverse=True)
     reach = np.where(sizes < SKETCH, len(values), ids[starts + sizes - 1])
     held = np.zeros(len(values), bool)
     order = np.argsort(one, kind="stable")
@@ -115,8 +121,7 @@ def _signed(docs: DataFrame, width: int) -> DataFrame:
                 signed = None, None, None
                 if content not in seen:
                     numbers = signature(grams)
-                    sketch = (grams[:SKETCH] >> np.uint64(32)).astype(np.uint32)
-                    signed = numbers.tobytes(), sketch.tobytes(), index_keys(numbers).view(np.int64)
+                    signed = numbers.tobytes(), sketch(grams), index_keys(numbers).view(np.int64)
                 seen.add(content)
                 rows.append((doc_id, text_hash, len(grams), content, *signed))
             frame = pd.DataFrame(rows, columns=["doc_id", "text_hash", "n_shingles", "content", "signature", "sketch", "keys"])
@@ -162,8 +167,8 @@ def _first_shared_key(differ: np.ndarray) -> np.ndarray:
 def close_pairs(rows: pd.DataFrame, percent: int, nearest: bool) -> pd.DataFrame:
     """(a, b, far): pairs of rows of one block, in different groups, whose signatures are within the threshold.
 
-    Rows have block, crossing, side, slot (the number of the block's key), node, joined, n_shingles, signature and sketch.
-    Rows of a crossing block are only compared with the other side.  A pair is given in the block of its first shared key
+    Rows have block, crossing, side, slot (the number of the block's key), node, joined, n_shingles, signature and,
+    unless `nearest`, sketch.  Rows of a crossing block are only compared with the other side.  A pair is given in the block of its first shared key
     alone.  With `nearest`, each `a` has its closest `b` only, and pairs are given both ways.
     """
     rows = rows.sort_values(["block", "n_shingles"], kind="stable")
@@ -183,8 +188,10 @@ def close_pairs(rows: pd.DataFrame, percent: int, nearest: bool) -> pd.DataFrame
         close[close] = _first_shared_key(differ[close]) == slot[one[close]]
         out.append(np.stack([one[close], one[close] + step, far[close]]))
     one, two, far = np.concatenate(out, axis=1)
-    good = promising(one, two, [np.frombuffer(s, np.uint32) for s in rows["sketch"]], percent)
-    found = pd.DataFrame({"a": node[one[good]], "b": node[two[good]], "far": far[good]})
+    if not nearest:
+        good = promising(one, two, rows["sketch"], percent)
+        one, two, far = one[good], two[good], far[good]
+    found = pd.DataFrame({"a": node[one], "b": node[two], "far": far})
     if nearest:
         found = pd.concat([found, found.rename(columns={"a": "b", "b": "a"})])
         found = found.sort_values("far", kind="stable").drop_duplicates("a")
@@ -203,7 +210,7 @@ def _open_pairs(shared: DataFrame, nodes: DataFrame, groups: DataFrame, percent:
                     (F.col("side") != F.col("other")).alias("crossing"), "side", "slot", "node", "joined"))
     rows = written(rows, "blocks")
     parts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows.count() / (10 * block_rows)))
-    found = (rows.join(nodes.select("node", "n_shingles", "signature", "sketch"), "node").withColumn("part", F.pmod("block", F.lit(parts)))
+    found = (rows.join(nodes.select("node", "n_shingles", "signature", *[] if nearest else ["sketch"]), "node").withColumn("part", F.pmod("block", F.lit(parts)))
              .groupBy("part").applyInPandas(lambda group: close_pairs(group, percent, nearest), "a long, b long, far long"))
     if nearest:
         found = found.groupBy("a").agg(F.min(F.struct("far", "b")).alias("best")).select("a", "best.b")
