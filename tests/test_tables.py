@@ -1,5 +1,7 @@
 """Table store, CSV quarantine, layout, console ids and user ids over successive feeds, with hand-written rows."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,3 +88,28 @@ def test_one_large_csv_file_without_strings_is_read_by_many_tasks(spark, tmp_pat
         assert sorted((r.reason, r.line) for r in bad.collect()) == [("blank_line", ""), ("blank_line", " \t"), ("does_not_fit_schema", "1,x")]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+@pytest.mark.parametrize("size", ["40b", "300b", "1m"])
+def test_one_large_csv_file_with_line_breaks_in_strings_is_read_by_many_tasks(spark, tmp_path, size):
+    rng = random.Random(9)
+    pieces = ["a", " ", ",", '"', "\n", "\r\n", "\n\n", "é", '","', "long words " * 9, "movieId,title,genres"]
+    rows = [(k, *["".join(rng.choices(pieces, k=rng.randint(0, 6))) if rng.random() < 0.5 else rng.choice(["plain", "", None]) for _ in range(2)])
+            for k in range(400)]
+    text = ["" if v is None else str(v) if isinstance(v, int) else '"' + v.replace('"', '""') + '"' for r in rows for v in r]
+    lines = [",".join(text[k:k + 3]) for k in range(0, len(text), 3)]
+    # Damaged lines: a stray quote inside a plain value, and too few fields.
+    damaged = ['900,5" disc,x"', "901,few"]
+    (tmp_path / "movies.csv").write_bytes("\n".join(["movieId,title,genres", *lines[:200], *damaged, *lines[200:]]).encode() + b"\n")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        got, bad = read_table_csv(spark, str(tmp_path / "movies.csv"), "movies")
+        got = {r.movieId: tuple(r) for r in got.collect()}
+        assert got.pop(900, None) in (None, (900, '5" disc', 'x"'))
+        assert got == {r[0]: r for r in rows}
+        assert [r.line for r in bad.collect()] == ["901,few"]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
