@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from reelgraph.llm.components import connected_components
 from reelgraph.llm.hashing import WordHashes, mix, shingles
 from reelgraph.llm.storage import written
-from reelgraph.plans.sizing import fits_broadcast
 
 CHUNKS, CHUNK, ERRORS = 10, 4, 1
 NUMBERS = CHUNKS * CHUNK
@@ -38,8 +37,8 @@ _XOR, _FACTORS = _SEEDS[:NUMBERS, None], _SEEDS[NUMBERS:, None] | np.uint64(1)
 _TAGS = mix(np.arange(101, 101 + NUMBERS, dtype=np.uint64)).reshape(CHUNKS, CHUNK)
 #: Most n-grams in a sketch.
 SKETCH = 256
-#: Bytes of an id, its hash and its text's hash in a broadcast table.
-ID_BYTES = 64
+#: Most ids of compared documents that are sent to all tasks, about 64 MB; beyond that their texts are found by a shuffle.
+BROADCAST_IDS = 1_000_000
 
 
 def gram_set(text: str | None, width: int, hashes: WordHashes) -> np.ndarray:
@@ -148,7 +147,7 @@ def _confirmed(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, width: int,
     pairs = written(pairs, "pairs")
     wanted = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node").select("node", "doc_id", "text_hash")
     wanted = written(wanted, "wanted")
-    if fits_broadcast(docs.sparkSession, wanted.count(), ID_BYTES):
+    if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
     texts = written(docs.select(F.col("doc_id").alias("id"), "text")
                     .join(wanted, F.col("id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("text") == F.col("text_hash")))
