@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelgraph.operators import approx, catalogue, cleaning, console, dense_ids, feed, history, item_knn, recommend, user_knn
+from reelgraph.operators import (approx, audience, catalogue, cleaning, console, dense_ids, factors, feed, history, item_knn,
+                                 recommend, tag_neighbours, user_knn, validation)
 from reelgraph.plans.layout import keyed_matrix_layout
 from reelgraph.plans.prepare import prepare_all
 from reelgraph.plans.prepared import Prepared, users_movies
@@ -161,6 +162,13 @@ def run_genre_ratings_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.genre_ratings_by_year(catalogue.movies_genres(p.movies), catalogue.with_event_time(p.ratings))
 
 
+def run_genre_audience_by_month(spark: SparkSession, data_dir: str, months: int = 12) -> DataFrame:
+    """Raters and median rating of each genre over the year up to each month, from written monthly summaries."""
+    p = Prepared(spark, data_dir)
+    summaries = audience.genre_months(catalogue.movies_genres(p.movies), catalogue.with_event_time(p.ratings))
+    return audience.audience_by_month(TableStore(spark).write("genre_months", summaries), months)
+
+
 # ---------------------------------------------------------------- item model
 
 
@@ -284,6 +292,15 @@ def run_recommend_by_items_as_written(spark: SparkSession, data_dir: str,
     return _by_items(spark, data_dir, True, below)
 
 
+def run_recommend_by_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unseen movies that users tagged like each rater's three best-rated ones."""
+    p, store = Prepared(spark, data_dir), TableStore(spark)
+    weights = store.write("tag_weights", tag_neighbours.tag_weights(p.raw_tags, p.movies_index))
+    neighbours = store.write("tag_neighbours", tag_neighbours.tag_neighbours(weights))
+    return store.write("recommendations_by_tags", recommend.recommend_by_items(
+        p.users_movies, p.users_index, p.titles, neighbours))
+
+
 def _scored_items(p: Prepared, store: TableStore) -> tuple[DataFrame, DataFrame]:
     """Item-based lists of the model of all users, in neighbour order and by predicted rating; both are written."""
     model = fitted_model(p, None)
@@ -357,21 +374,39 @@ def run_recommend_from_stored_model(spark: SparkSession, data_dir: str, neighbou
                        .select(F.col("users_ind").alias("userId"), "pos", "movies_ind", "title"))
 
 
+def _later_ratings(p: Prepared) -> DataFrame:
+    """(userId, movieId, users_ind, movies_ind, rating) that the change feed adds; ids that the export lacks are null."""
+    current = feed.upsert_rating_events(p.stored_ratings, p.inputs.rating_events)
+    return (current.join(p.stored_ratings, ["userId", "movieId"], "left_anti")
+            .join(p.users_index.select("userId", F.col("ind").alias("users_ind")), "userId", "left")
+            .join(p.movies_index.select("movieId", F.col("ind").alias("movies_ind")), "movieId", "left")
+            .select("userId", "movieId", "users_ind", "movies_ind", "rating"))
+
+
 def run_evaluate_item_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """(predictor, n, rmse, mae): errors of the model fitted on the export for ratings that the change feed adds."""
     p = Prepared(spark, data_dir)
-    current = feed.upsert_rating_events(p.stored_ratings, p.inputs.rating_events)
-    tested = (current.join(p.stored_ratings, ["userId", "movieId"], "left_anti")
-              .join(p.users_index.select("userId", F.col("ind").alias("users_ind")), "userId", "left")
-              .join(p.movies_index.select("movieId", F.col("ind").alias("movies_ind")), "movieId", "left")
-              .select("userId", "movieId", "users_ind", "movies_ind", "rating"))
-    predicted = TableStore(spark).write(
-        "tested_predictions", recommend.predict_ratings(tested, p.users_movies, fitted_model(p, None)))
-    both = F.array(*[F.struct(F.lit(name).alias("predictor"), (F.col(column) - F.col("rating")).alias("error"))
-                     for name, column in (("neighbours", "predicted"), ("baseline", "baseline"))])
-    return (predicted.select(F.inline(both)).groupBy("predictor")
-            .agg(F.count("*").alias("n"), F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
-                 F.avg(F.abs("error")).alias("mae")))
+    predicted = recommend.predict_ratings(_later_ratings(p), p.users_movies, fitted_model(p, None))
+    return validation.prediction_errors(TableStore(spark).write("tested_predictions", predicted))
+
+
+def run_cross_validated_errors(spark: SparkSession, data_dir: str, folds: int = validation.DEFAULT_FOLDS) -> DataFrame:
+    """(fold, predictor, n, rmse, mae): errors of the item model for ratings that it wasn't fitted on."""
+    predicted = validation.held_out_predictions(Prepared(spark, data_dir).users_movies, folds)
+    return validation.prediction_errors(TableStore(spark).write("held_out_predictions", predicted), "fold")
+
+
+def run_factor_model(spark: SparkSession, data_dir: str, **fit) -> DataFrame:
+    """(userId, movieId, rating, baseline, predicted): hidden tastes fitted on the export, for ratings that came later."""
+    p, store = Prepared(spark, data_dir), TableStore(spark)
+    train = _train(p, None)
+    mu, bu, bi = item_knn.fit_biases(train)
+    users, items = factors.fit_factors(item_knn.residuals(train, mu, bu, bi), **fit)
+    store.write("factor_model_biases", item_knn.biases_table(mu, bu, bi))
+    store.write("factor_model_users", users)
+    store.write("factor_model_movies", items)
+    return (factors.predict_by_factors(_later_ratings(p), mu, bu, bi, users, items)
+            .select("userId", "movieId", "rating", "baseline", "predicted"))
 
 
 def run_compare_recommenders(spark: SparkSession, data_dir: str, more_than: int = user_knn.DEFAULT_MORE_THAN) -> DataFrame:

@@ -186,12 +186,18 @@ def recommend_by_users(users_movies: DataFrame, users_index: DataFrame, titles:
             .select("userId", "pos", "movies_ind", "title"))
 
 
+def limited(value: F.Column) -> F.Column:
+    """A predicted rating, kept between 1 and 5."""
+    return F.round(F.least(F.greatest(value, F.lit(1.0)), F.lit(5.0)), 6)
+
+
 def predict_ratings(pairs: DataFrame, users_movies: DataFrame, model: ItemModel,
-                    evidence: int = DEFAULT_EVIDENCE) -> DataFrame:
+                    evidence: int = DEFAULT_EVIDENCE, mean: str | None = None) -> DataFrame:
     """Add ``baseline`` and ``predicted`` ratings, from 1 to 5, to ``pairs`` (users_ind, movies_ind, ...).
 
     The prediction moves the baseline by the similarity-weighted mean residual of the ``evidence`` most similar
-    movies that the user rated in ``users_movies``.  Null or untrained users and movies have no bias.
+    movies that the user rated in ``users_movies``.  Null or untrained users and movies have no bias.  ``mean`` names a
+    column of ``pairs`` to add to both, for a model of distances from a mean.
     """
     rated = (residuals(training_slice(users_movies, None), model.mu, model.user_bias, model.item_bias)
              .select(F.col("userID").alias("users_ind"), F.col("itemID").alias("other"), "residual"))
@@ -206,11 +212,7 @@ def predict_ratings(pairs: DataFrame, users_movies: DataFrame, model: ItemModel,
     user_bias = model.user_bias.select(F.col("userID").alias("users_ind"), "bu")
     item_bias = model.item_bias.select(F.col("itemID").alias("movies_ind"), "bi")
     zero = F.lit(0.0)
-    base = F.lit(model.mu) + F.coalesce("bu", zero) + F.coalesce("bi", zero)
-
-    def limited(value: F.Column) -> F.Column:
-        return F.round(F.least(F.greatest(value, F.lit(1.0)), F.lit(5.0)), 6)
-
+    base = F.lit(model.mu) + F.coalesce("bu", zero) + F.coalesce("bi", zero) + (F.col(mean) if mean else zero)
     return (pairs.join(user_bias, "users_ind", "left").join(item_bias, "movies_ind", "left")
             .join(shift, ["users_ind", "movies_ind"], "left")
             .withColumns({"baseline": limited(base), "predicted": limited(base + F.coalesce("shift", zero))})
