@@ -12,6 +12,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from urllib.parse import urljoin
 
@@ -28,6 +29,7 @@ TITLE = re.compile(r"(?is)<title\b[^<>]*>([^<]*)")
 LANGUAGE = re.compile(r"""(?i)<html\b[^<>]*?\blang\s*=\s*["']?([\w-]+)""")
 LINK = re.compile(r"""(?i)<a\b[^<>]*?\bhref\s*=\s*(?:"([^"<>]*)"|'([^'<>]*)'|([^\s"'<>]+))""")
 CHARSET = re.compile(r"(?i)charset\s*=\s*[\"']?([\w.:-]+)")
+CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 BLANKS = re.compile(r"[^\S\n]+")
 
 
@@ -54,6 +56,56 @@ def split_response(http: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
     return status, [(name.strip(), value.strip()) for name, _, value in (x.partition(":") for x in lines)], body
 
 
+def joined_chunks(body: bytes) -> bytes:
+    """A chunked body as one piece, up to the first chunk that can't be read.
+
+    A body that doesn't begin with a chunk is returned as it is: many crawlers join the chunks but keep the header.
+    """
+    parts, at = [], 0
+    while size := CHUNK_SIZE.match(body, at):
+        length = int(size[1], 16)
+        parts.append(body[size.end():size.end() + length])
+        at = size.end() + length + 2
+        if not length:
+            break
+    return b"".join(parts) if parts else body
+
+
+def inflated(body: bytes, window_bits: int) -> bytes:
+    """All members of a compressed body, up to the first byte that can't be read."""
+    parts, at = [], 0
+    while at < len(body):
+        member = zlib.decompressobj(window_bits)
+        try:
+            while at < len(body) and not member.eof:
+                parts.append(member.decompress(body[at:at + 65536]))
+                at = min(at + 65536, len(body))
+        except zlib.error:
+            break
+        at -= len(member.unused_data)
+    return b"".join(parts)
+
+
+def unpacked(payload: bytes, codings: str) -> bytes:
+    """The payload without its content codings, the last applied one first.
+
+    A payload that shows no sign of its coding was unpacked by the crawler and stays as it is.  Codings without a reader
+    here (br, zstd, compress) give an empty payload.
+    """
+    for coding in reversed([name.strip().lower() for name in codings.split(",")]):
+        if coding in ("gzip", "x-gzip") and payload.startswith(b"\x1f\x8b"):
+            payload = inflated(payload, 31)
+        elif coding == "deflate":  # with a zlib header, or bare
+            headed = payload[:1] == b"\x78" and int.from_bytes(payload[:2]) % 31 == 0
+            payload = inflated(payload, 15 if headed else -15) or payload
+        elif coding in ("br", "zstd", "compress", "x-compress"):
+            try:
+                payload.decode()
+            except UnicodeDecodeError:
+                return b""
+    return payload
+
+
 def decoded(body: bytes, content_type: str) -> str:
     found = CHARSET.search(content_type)
     try:
@@ -78,8 +130,13 @@ def derived_records(source: dict) -> list[tuple]:
     """The metadata and conversion record of one response; fields by `RECORDS`."""
     source = {name: value or "" for name, value in source.items()}
     status, headers, body = split_response(bytes(source["http"] or b""))
-    content_type = next((value for name, value in headers if name.lower() == "content-type"), "")
-    page = decoded(body, content_type)
+    fields = {}
+    for name, value in headers:
+        fields[name.lower()] = f"{fields[name.lower()]}, {value}" if name.lower() in fields else value
+    content_type = fields.get("content-type", "")
+    if "chunked" in fields.get("transfer-encoding", "").lower():
+        body = joined_chunks(body)
+    page = decoded(unpacked(body, fields.get("content-encoding", "")), content_type)
     is_html = "html" in content_type.lower() or not content_type
     text = plain_text(page) if is_html else page if content_type.lower().startswith("text/") else ""
     payload_digest = source["payload_digest"] or digest(body)
@@ -110,8 +167,9 @@ def derive(responses: DataFrame) -> DataFrame:
     """Two rows, by the columns of `RECORDS`, for every response record.
 
     `responses` has record_id, target_uri, date, payload_digest (strings) and http (binary: status line, headers, blank
-    line, body); other columns are ignored.  Nulls count as empty: a missing payload digest is computed, a missing body
-    gives an empty text.  Ids of derived records follow from the response's id alone, so a repeated run, or a repeated
+    line, body); other columns are ignored.  Nulls count as empty: a missing payload digest is computed (of the body
+    without its chunks, but still compressed), a missing body gives an empty text.  Chunked and compressed bodies give
+    their text, broken ones what can be read before the break.  Ids of derived records follow from the response's id alone, so a repeated run, or a repeated
     row, gives the same records.  `header` and `block`, joined by an empty line, are the record as a WARC file holds it.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -1,3 +1,8 @@
+import gzip
+import zlib
+
+import pytest
+
 from reelgraph.llm import warc
 
 PAGE = ("<!DOCTYPE html><html lang='en'><head><title>A &amp; B</title><style>p{}</style></head><body><p>One <b>two</b>"
@@ -46,3 +51,47 @@ def test_field_values_cannot_start_new_fields():
 def test_very_long_unclosed_markup_is_read_in_linear_time():
     assert warc.plain_text("<a " * 200_000).count("<a") == 200_000
     assert warc.plain_text("<script>" * 100_000) == ""
+
+
+def text_of(headers, body):
+    """Plain text and payload digest that a response with these headers and body gives."""
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n" + headers + b"\r\n\r\n" + body
+    record = warc.derived_records({"record_id": "<1>", "target_uri": "", "date": "", "payload_digest": "", "http": http})[1]
+    return record[10].decode(), record[6]
+
+
+def chunked(body, size=7):
+    pieces = [body[at:at + size] for at in range(0, len(body), size)]
+    return b"".join(b"%x;note=1\r\n%s\r\n" % (len(piece), piece) for piece in pieces) + b"0\r\n\r\n"
+
+
+PACKED = gzip.compress(PAGE[:90].encode()) + gzip.compress(PAGE[90:].encode())
+
+
+@pytest.mark.parametrize("headers, body", [
+    (b"Content-Encoding: gzip", PACKED),
+    (b"content-encoding: deflate", zlib.compress(PAGE.encode())),
+    (b"Content-Encoding: deflate", zlib.compress(PAGE.encode(), wbits=-15)),
+    (b"Content-Encoding: deflate\r\nContent-Encoding: gzip", gzip.compress(zlib.compress(PAGE.encode()))),
+    (b"Transfer-Encoding: chunked", chunked(PAGE.encode())),
+    (b"Transfer-Encoding: chunked\r\nContent-Encoding: x-gzip", chunked(PACKED)),
+    (b"Transfer-Encoding: chunked\r\nContent-Encoding: gzip, br", PAGE.encode()),  # unpacked by the crawler
+])
+def test_encoded_bodies_give_their_text(headers, body):
+    assert text_of(headers, body)[0] == "One two\nthree\nlink 1 < 2"
+
+
+def test_broken_bodies_give_what_can_be_read():
+    lines = "\n".join(f"line {k * k}" for k in range(50_000))
+    packed = gzip.compress(lines.encode())
+    for body in (packed[:-5000], packed[:-5000] + b"\0" * 5000):
+        text = text_of(b"Content-Encoding: gzip", body)[0]
+        assert len(text) > 100_000 and lines.startswith(text[:100_000])
+    assert text_of(b"Transfer-Encoding: chunked", b"5\r\nfirst\r\nzz\r\nlost")[0] == "first"
+    assert text_of(b"Content-Encoding: br", b"\x8b\xff\xfe\x00")[0] == ""
+    assert text_of(b"Content-Encoding: gzip", b"")[0] == ""
+
+
+def test_payload_digest_is_that_of_the_joined_but_still_compressed_body():
+    headers = b"Transfer-Encoding: chunked\r\nContent-Encoding: gzip"
+    assert text_of(headers, chunked(PACKED))[1] == warc.digest(PACKED)
