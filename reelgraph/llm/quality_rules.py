@@ -56,15 +56,16 @@ def _share(part: str, whole: str, limit: float) -> Column:
 
 
 def judge(measured: DataFrame, min_words: int = 10, repeat_percent: int = 20, symbols_per_word: float = 0.1,
-          capitals: float = 0.5, dup_lines: float = 0.3, trusted_below: float = 0.02,
-          suspect_from: float = 0.5) -> DataFrame:
+          capitals: float = 0.5, dup_lines: float = 0.3, trusted_below: float = 1.0,
+          suspect_above: float = 2.0) -> DataFrame:
     """Add `base_failed`, `severity`, `host_rate` and `kept` to measured documents.
 
     A document fails outright when it has under `min_words` words or over `repeat_percent` percent repeated words.
     `severity` is its largest measure as a multiple of that measure's limit (symbols per word, share of capital
     letters, share of repeated lines).  A host's failure rate is shrunk by a beta prior fitted to all hosts by
-    moments; ordinary hosts keep documents up to severity 1, trusted ones (rate below `trusted_below`) up to 2,
-    suspect ones (`suspect_from` or more) up to 0.5, so clean documents stay whatever their host's record.
+    moments, and judged by how far it lies from the prior's mean: ordinary hosts keep documents up to severity 1, trusted
+    ones (`trusted_below` or more standard deviations of the prior below it) up to 2, suspect ones (`suspect_above` or
+    more above it) up to 0.5, so clean documents stay whatever their host's record.
     """
     df = measured.withColumns({
         "base_failed": (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > repeat_percent * F.col("n_words")),
@@ -81,8 +82,9 @@ def judge(measured: DataFrame, min_words: int = 10, repeat_percent: int = 20, sy
     # At most 1000 hosts hold a thousandth of the documents each.  They are broadcast, so that none fills one task.
     is_large = F.col("n") * 1000 >= (spread["n"] or 1)
     hosts = hosts.select("host", is_large.alias("is_large"), ((F.col("bad") + mean * weight) / (F.col("n") + weight)).alias("host_rate"))
-    allowed = (F.when(F.col("host_rate") < trusted_below, 2.0)
-               .when(F.col("host_rate") >= suspect_from, 0.5).otherwise(1.0))
+    deviation = (mean * (1 - mean) / (weight + 1)) ** 0.5
+    allowed = (F.when(F.col("host_rate") <= mean - trusted_below * deviation, 2.0)
+               .when(F.col("host_rate") >= mean + suspect_above * deviation, 0.5).otherwise(1.0))
     large, small = (hosts.where(which).drop("is_large") for which in ("is_large", "not is_large"))
     rest = df.join(F.broadcast(large), "host", "left_anti")
     return (df.join(F.broadcast(large), "host").unionByName(rest.join(small, "host"))

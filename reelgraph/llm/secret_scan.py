@@ -7,11 +7,13 @@ transitions, dictionary coverage, path and neighbouring words.  All steps are Sp
 
 from __future__ import annotations
 
+import re
+
 from pyspark.ml import PipelineModel, Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelgraph.llm.storage import written
@@ -32,7 +34,7 @@ CANDIDATE = f"{ASSIGNED}|{_LONG}"
 #: Names that a credential is commonly assigned to, directly before it.
 KEY_NAME = _NAME + r"[\s\"'`:=>]{1,10}$"
 NUMBERS = ["length", "transitions", "letter_pairs", "distinct_chars", "digits", "hex", "separators", "coverage"]
-WORDS = ["path", "word_before", "word_after", "mark_before", "mark_after"]
+WORDS = ["path", "word_before", "word_after"]
 
 
 def candidates(docs: DataFrame, path: str = "source", context: int = 60) -> DataFrame:
@@ -43,15 +45,17 @@ def candidates(docs: DataFrame, path: str = "source", context: int = 60) -> Data
     """
     text = docs.select("doc_id", F.col(path).cast("string").alias("path"), "text").where(F.col("text").rlike(CANDIDATE))
     parts = text.withColumns({"values": F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)),
-                              "gaps": F.split("text", CANDIDATE, -1)}).drop("text")
-    sizes = F.zip_with(F.slice("gaps", 1, F.size("values")), "values", lambda g, v: F.length(g) + F.length(v))
+                              "gaps": F.split("text", CANDIDATE, -1), "hash": F.xxhash64("text")}).drop("text")
     found = F.transform("values", lambda v, i: F.struct(
         v.alias("value"), F.right(F.get("gaps", i), F.lit(context)).alias("before"),
-        F.left(F.get("gaps", i + 1), F.lit(context)).alias("after"),
-        (F.aggregate(F.slice("sizes", F.lit(1), i), F.lit(0).cast("long"), lambda a, n: a + n)
-         + F.length(F.get("gaps", i))).alias("start")))
-    return (parts.withColumn("sizes", sizes).select("doc_id", "path", F.explode(found).alias("found"))
-            .select("doc_id", "found.start", "found.value", "found.before", "found.after", "path"))
+        F.left(F.get("gaps", i + 1), F.lit(context)).alias("after"), F.length(F.get("gaps", i)).alias("gap")))
+    # Rows of one text share a window.  Each repeated row adds its sizes once more, so the sum is divided by their number.
+    rows = Window.partitionBy("doc_id", "hash").orderBy("at")
+    earlier = F.sum(F.col("found.gap") + F.length("found.value")).over(rows.rangeBetween(Window.unboundedPreceding, -1))
+    copies = F.count("*").over(rows.rangeBetween(0, 0))
+    start = F.coalesce(earlier / copies, F.lit(0)).cast("long") + F.col("found.gap")
+    return (parts.select("doc_id", "path", "hash", F.posexplode(found).alias("at", "found"))
+            .select("doc_id", start.alias("start"), "found.value", "found.before", "found.after", "path"))
 
 
 def dictionary(docs: DataFrame, least_docs: int = 5) -> DataFrame:
@@ -66,11 +70,15 @@ def _share(pattern: str) -> Column:
 
 
 def with_features(findings: DataFrame, words: DataFrame) -> DataFrame:
-    """Add the columns of NUMBERS and WORDS to findings (value, before, after, path)."""
+    """Add the columns of NUMBERS and WORDS to findings (value, before, after, path).
+
+    The word before is the one before a credential's name, if there is one.  The name itself is no feature: rules label
+    findings by it, and a forest that saw it would miss every secret that stands without a name.
+    """
     letters = F.array_distinct(F.regexp_extract_all(F.lower("value"), F.lit(r"\p{L}{3,}"), F.lit(0)))
     known = (findings.select("value").distinct().select("value", F.explode(letters).alias("word")).join(words, "word")
              .groupBy("value").agg(F.sum(F.length("word")).alias("known")))
-    last_word = F.lower(F.regexp_extract("before", r"(\w{1,40})\W*$", 1))
+    last_word = F.lower(F.regexp_extract(F.regexp_replace("before", KEY_NAME, ""), r"(\w{1,40})\W*$", 1))
     return (findings.join(known, "value", "left").withColumns({
         "length": F.least(F.length("value"), F.lit(200)).cast("double"),
         "transitions": _share(r"(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])|(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[a-z])"),
@@ -79,9 +87,7 @@ def with_features(findings: DataFrame, words: DataFrame) -> DataFrame:
         "digits": _share("[0-9]"), "hex": F.col("value").rlike("(?i)^[0-9a-f]*[a-f][0-9a-f]*$").cast("double"),
         "separators": _share("[_+/=.~-]"), "coverage": F.coalesce(F.col("known") / F.length("value"), F.lit(0.0)),
         "path": F.coalesce("path", F.lit("")), "word_before": F.coalesce(last_word, F.lit("")),
-        "word_after": F.coalesce(F.lower(F.regexp_extract("after", r"^\W*(\w{1,40})", 1)), F.lit("")),
-        "mark_before": F.coalesce(F.right("before", F.lit(1)), F.lit("")),
-        "mark_after": F.coalesce(F.left("after", F.lit(1)), F.lit(""))}).drop("known"))
+        "word_after": F.coalesce(F.lower(F.regexp_extract("after", r"^\W*(\w{1,40})", 1)), F.lit(""))}).drop("known"))
 
 
 def rule_labels(featured: DataFrame) -> DataFrame:
@@ -92,7 +98,7 @@ def rule_labels(featured: DataFrame) -> DataFrame:
     """
     named = F.col("before").rlike(KEY_NAME)
     worded = (F.col("coverage") >= 0.5) & ~(named & F.col("value").rlike("[0-9]"))
-    plain = F.col("value").rlike("^[0-9._+/=~-]*$") | (F.col("mark_before") == "@") | worded
+    plain = F.col("value").rlike("^[0-9._+/=~-]*$") | F.col("before").endswith("@") | worded
     return (featured.withColumn("label", F.when(plain, 0.0).when(named, 1.0))
             .where("label is not null"))
 
@@ -133,7 +139,8 @@ def scan(docs: DataFrame, labelled: DataFrame | None = None, path: str = "source
 def redact(docs: DataFrame, mark: str = "[secret]", broadcast_docs: int = 200_000, **options) -> DataFrame:
     """The rows of `docs`, all columns, with every secret in `text` replaced by `mark`.
 
-    Secrets of eight or more characters are replaced wherever they occur, shorter ones only where they were found.
+    Secrets of eight or more characters are replaced wherever they occur, shorter ones where they were found and
+    wherever they stand as a whole word.
     """
     found = F.collect_set(F.struct("start", "value"))
     secrets = written(scan(docs, **options).where("is_secret").groupBy("doc_id").agg(found.alias("__secrets")), "secrets")
@@ -147,8 +154,14 @@ def redact(docs: DataFrame, mark: str = "[secret]", broadcast_docs: int = 200_00
 
     # From the last place to the first, so that places stay valid; then the longest go first, as one may be part of another.
     placed = F.aggregate(F.reverse(F.array_sort("__secrets")), F.col("text"), cut)
-    long = F.array_distinct(F.transform(F.filter("__secrets", lambda s: F.length(s["value"]) >= 8), lambda s: s["value"]))
-    ordered = F.array_sort(long, lambda a, b: F.length(b) - F.length(a))
-    clean = F.aggregate(ordered, placed, lambda text, value: F.replace(text, value, F.lit(mark)))
+    values = F.array_distinct(F.transform("__secrets", lambda s: s["value"]))
+    ordered = F.array_sort(values, lambda a, b: F.length(b) - F.length(a))
+
+    def cut_everywhere(text: Column, value: Column) -> Column:
+        quoted = F.concat(F.lit(r"(?<!\w)\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E(?!\w)"))
+        return (F.when(F.length(value) >= 8, F.replace(text, value, F.lit(mark)))
+                .otherwise(F.regexp_replace(text, quoted, F.lit(re.sub(r"([\\$])", r"\\\1", mark)))))
+
+    clean = F.aggregate(ordered, placed, cut_everywhere)
     joined = docs.join(secrets, "doc_id", "left")
     return joined.withColumn("text", F.when(F.col("__secrets").isNull(), F.col("text")).otherwise(clean)).select(docs.columns)

@@ -24,13 +24,13 @@ def test_forest_keeps_secrets_and_removes_false_positives(spark):
     rng = random.Random(8)
     rows = documents(spark, rng)
     hidden = made_up_secret(rng)
-    rows += [(900, f"the key {hidden} was found", None, None), (901, None, "src1", None), (902, "", None, None)]
+    rows += [(900, f"the river {hidden} was found", None, None), (901, None, "src1", None), (902, "", None, None)]
     docs = spark.createDataFrame(rows, ROW)
     texts = {r[0]: r[1] for r in rows}
     found = secret_scan.scan(docs).collect()
     assert all(texts[r.doc_id][r.start:r.start + len(r.value)] == r.value for r in found)
     secrets = {r.doc_id for r in found if r.is_secret}
-    assert {k for k in range(120) if k % 3 == 0} <= secrets <= {k for k in range(120) if k % 3 == 0} | {900}
+    assert secrets == {k for k in range(120) if k % 3 == 0} | {900}
     assert not any(r.is_secret for r in found if r.value.isdigit())
     clean = {r.doc_id: r for r in secret_scan.redact(docs).collect()}
     assert len(clean) == len(rows) and clean[1].text == texts[1] and clean[901].text is None
@@ -69,3 +69,23 @@ def test_short_and_assigned_credentials_are_found_and_replaced(spark):
     clean = {r.doc_id: r.text for r in secret_scan.redact(docs).collect()}
     for k in (0, 1, 2, 3, 4, 6):
         assert clean[k] == f"an x7 river {cases[k][0].replace(cases[k][1], '[secret]')} walks"
+
+
+def test_starts_are_exact_and_many_candidates_take_linear_time(spark):
+    rng = random.Random(12)
+    many = " ".join(f"{made_up_secret(rng)[:20]}7" for _ in range(100_000))
+    few = f"é {made_up_secret(rng)}1 river {made_up_secret(rng)}2"
+    docs = spark.createDataFrame([(1, many, None, None), (2, few, None, None), (2, few, None, None), (2, f"x {few}", None, None),
+                                  (None, few, None, None)], ROW)
+    found = secret_scan.candidates(docs).collect()
+    texts = {1: [many], 2: [few, f"x {few}"], None: [few]}
+    assert all(any(t[r.start:r.start + len(r.value)] == r.value for t in texts[r.doc_id]) for r in found)
+    assert sorted(r.start for r in found if r.doc_id == 1) == [22 * k for k in range(100_000) if many[22 * k:22 * k + 21]]
+    assert sorted(r.start for r in found if r.doc_id == 2) == [2, 2, 4, 50, 50, 52]
+
+
+def test_short_secrets_are_replaced_as_whole_words(spark):
+    # The password is made up for the test.
+    docs = spark.createDataFrame([(1, r'password = "a\\E$1" then a\\E$1 and ba\\E$12', None, None)], ROW)
+    clean = secret_scan.redact(docs, mark=r"<\1$>").first().text
+    assert clean == r'password = "<\1$>" then <\1$> and ba\\E$12'
