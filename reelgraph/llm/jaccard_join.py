@@ -39,7 +39,8 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
 
     Linked sets of sizes a and b differ in at most (100-p)(a+b)/(100+p) n-grams, so at most that many blocks differ.
     Each set therefore needs only one block more than that, taken in an order that depends on a block's content
-    alone: full blocks first, as they are the most telling.
+    alone: full blocks first, as they are the most telling.  There are half as many blocks again as that, so that empty
+    and nearly empty ones, which unrelated sets have in common, are left out.
     """
     n = len(grams)
     if not n:
@@ -51,7 +52,7 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
         end = int(CLASS_ENDS[size_class])
         if size_class > own and n * 100 < percent * (int(CLASS_ENDS[own]) + 1):
             break  # too small for any partner in the next class
-        blocks = (100 - percent) * 2 * end // (100 + percent) + 1
+        blocks = 3 * ((100 - percent) * 2 * end // (100 + percent) + 1) // 2 + 4
         edges = np.searchsorted(grams, np.arange(1, blocks, dtype=np.uint64) * np.uint64(2**64 // blocks))
         edges = np.concatenate([[0], edges, [n]])
         counts = np.diff(edges)

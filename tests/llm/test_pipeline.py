@@ -105,6 +105,14 @@ def test_near_copies_match_all_pairs(spark):
     assert {r.doc_id: (len(sets[r.doc_id]), r.component_id) for r in got} == {k: (len(sets[k]), g) for k, g in group.items()}
 
 
+def test_unrelated_sets_share_no_signature():
+    import numpy as np
+    rng = np.random.default_rng(15)
+    sets = [np.unique(rng.integers(0, 2**64, rng.integers(60, 300), np.uint64)) for _ in range(400)]
+    signs = np.concatenate([np.unique(jaccard_join.signatures(grams, 80)) for grams in sets])
+    assert len(np.unique(signs)) == len(signs)
+
+
 def test_quality_measures(spark):
     rows = [(1, "a b c d e x a b c d e f\n\n hi\nhi\n hi", "s", 0), (2, None, None, None), (3, "", "s", 0), (3, "#1 <b>", "s", 0)]
     got = {(r.doc_id, r.n_words): r for r in quality_rules.host_quality(spark.createDataFrame(rows, ROW)).collect()}
