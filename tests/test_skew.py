@@ -7,6 +7,7 @@ hot groups are split into many blocks on both sides of the pair join.
 
 import math
 import random
+import re
 from collections import defaultdict
 from itertools import combinations
 
@@ -100,6 +101,15 @@ def test_item_similarity_with_a_user_who_rated_everything(spark):
         assert math.isclose(got[key][1], sim, abs_tol=1e-9)
 
 
+def test_item_pairs_are_summed_where_they_are_found(spark):
+    resid = spark.createDataFrame([(u, i, float(u - i)) for u in range(1, 5) for i in range(1, 4)],
+                                  "userID INT, itemID INT, residual DOUBLE")
+    similarity = item_knn.item_similarity(resid)
+    assert similarity.count() == 3
+    # A shuffle by both items would carry a row for each pair, even those with one common rater.
+    assert not re.search(r"hashpartitioning\(item\w*1#", similarity._jdf.queryExecution().executedPlan().toString())
+
+
 def _in_place_removal(candidates, seen):
     """The legacy console's loop: remove from the list while iterating over it by index."""
     out = list(candidates)
