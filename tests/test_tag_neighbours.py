@@ -2,8 +2,10 @@
 
 import math
 import random
+import time
 from collections import defaultdict
 
+import pandas as pd
 import pytest
 
 from reelgraph.operators import tag_neighbours
@@ -43,3 +45,15 @@ def test_neighbours_equal_plain_cosines(spark, block_rows):
     for key, (neighbour, similarity) in got.items():
         assert similarity == pytest.approx(want[key][1], abs=2e-9)
         assert neighbour == want[key][0] or cosine(vector[key[0]], vector[neighbour]) == pytest.approx(want[key][1], abs=2e-9)
+
+
+def test_tags_that_thousands_of_movies_share(spark):
+    """Every movie has the same 40 tags and one of 800 rare ones; only movies with the same rare tag differ by nothing."""
+    rows = [(m, f"shared {t}", 1.0) for m in range(12_000) for t in range(40)] + [(m, f"rare {m % 800}", 2.0) for m in range(12_000)]
+    start = time.monotonic()
+    got = tag_neighbours.tag_neighbours(spark.createDataFrame(pd.DataFrame(rows, columns=["movies_ind", "tag", "weight"]))).collect()
+    # 2.9 billion pairs of rows share a tag; comparing them one by one takes many minutes.
+    assert time.monotonic() - start < 120
+    assert {(r.item, r.rank): (r.neighbour, r.similarity) for r in got} == {
+        (m, k + 1): (n, 1.0) for m in range(12_000)
+        for k, n in enumerate([n for n in range(m % 800, 12_000, 800) if n != m][:5])}
