@@ -76,3 +76,10 @@ def test_users_with_over_a_thousand_items_lose_no_neighbour(spark):
     exact = [r.asDict() for r in model.neighbours.where("similarity > 0").collect()]
     got = [r.asDict() for r in approx.approx_item_neighbours(train, epochs=1).collect()]
     assert exact and _recall(exact, got, "item", "neighbour") >= 0.99
+
+
+def test_item_pairs_are_summed_before_any_shuffle(spark):
+    rows = [(u, m, float((u * m) % 5 + 1)) for u in range(30) for m in range(20)]
+    got = approx.approx_item_neighbours(spark.createDataFrame(rows, "userID int, itemID int, rating double"), epochs=1)
+    # A join of ratings with ratings would send one row for each common rater of a pair.
+    assert "residual2" not in got._jdf.queryExecution().toString()
