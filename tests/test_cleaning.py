@@ -65,3 +65,15 @@ def test_neighbours_of_requested_users(spark, block_rows):
     # Squared ratings in common over the product of both squared norms: 5, 13, 17 and 4.
     assert {(r.userId1, r.userId2): r.similarity for r in got.collect()} == pytest.approx(
         {(1, 2): 4 / (5 * 13), (1, 3): 1 / (5 * 17), (4, 1): 4 / (4 * 5), (4, 2): 4 / (4 * 13)})
+
+
+def shuffles(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()  # after a run, the final plan and the initial one
+    return plan.split("Initial Plan")[-1].count("Exchange hashpartitioning")
+
+
+def test_active_users_take_one_shuffle_of_the_ratings(spark):
+    ratings = spark.createDataFrame([(1, 1, 3.0, 10), (1, 1, 3.0, 10), (1, 2, 4.0, 5), (2, 1, 5.0, 7)], RATINGS_SCHEMA)
+    active = user_knn.active_users(cleaning.dedupe_ratings(ratings), more_than=1)
+    assert [r.userId for r in active.collect()] == [1]
+    assert shuffles(active) == 1

@@ -1,8 +1,8 @@
-"""The broadcast size check reads the session threshold in any of Spark's size notations."""
+"""The broadcast size check reads the threshold in any of Spark's notations; large tables get partitions of bounded size."""
 
 import pytest
 
-from reelgraph.plans.sizing import fits_broadcast
+from reelgraph.plans.sizing import by_key, fits_broadcast
 
 
 @pytest.mark.parametrize("threshold,rows,expected", [
@@ -20,3 +20,9 @@ def test_fits_broadcast(spark, threshold, rows, expected):
         assert fits_broadcast(spark, rows, 64) is expected
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_partitions_grow_with_the_rows(spark):
+    df = spark.range(400)
+    assert by_key(df, "id", 400, per_partition=4).rdd.getNumPartitions() == 100
+    assert by_key(df, "id", 400).count() == 400
