@@ -77,3 +77,10 @@ def test_active_users_take_one_shuffle_of_the_ratings(spark):
     active = user_knn.active_users(cleaning.dedupe_ratings(ratings), more_than=1)
     assert [r.userId for r in active.collect()] == [1]
     assert shuffles(active) == 1
+
+
+def test_rating_counts_take_one_shuffle_of_the_ratings(spark):
+    ratings = spark.createDataFrame([(1, 1, 3.0, 10), (1, 1, 2.0, 10), (1, 2, None, 5), (2, 1, 5.0, 7)], RATINGS_SCHEMA)
+    counts = user_knn.user_rating_counts(cleaning.dedupe_ratings(ratings))
+    assert sorted(tuple(r) for r in counts.collect()) == [(1, 1), (2, 1)]
+    assert shuffles(counts) == 1
