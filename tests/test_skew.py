@@ -154,3 +154,14 @@ def test_hot_movie_counts_in_every_user_norm(spark):
     stats = {r.userId: (r.n, r.s) for r in user_knn.user_stats(ratings).collect()}
     assert all(n >= 2 and s >= 25.0 for n, s in stats.values())
     assert ratings.where(F.col("movieId") == 1).count() == len(stats)
+
+
+def test_neighbours_of_requested_users_without_a_shuffle_of_pairs(spark):
+    ratings = spark.createDataFrame(_skewed_ratings(), RATINGS_SCHEMA)
+    users = spark.createDataFrame([(u,) for u in (1, 2, 3, 3, 999)], "userId LONG")
+    sent = user_knn.neighbours_for_users(ratings, users, k=4, more_than=2)
+    shuffled = user_knn.neighbours_for_users(ratings, users, k=4, more_than=2, block_rows=5, broadcast_ratings=0)
+    got = sorted(tuple(r) for r in sent.collect())
+    assert len(got) == 12 and got == sorted(tuple(r) for r in shuffled.collect())
+    plan = sent._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(userId1#\d+L, userId2#\d+L", plan)
