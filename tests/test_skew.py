@@ -165,3 +165,14 @@ def test_neighbours_of_requested_users_without_a_shuffle_of_pairs(spark):
     assert len(got) == 12 and got == sorted(tuple(r) for r in shuffled.collect())
     plan = sent._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"hashpartitioning\(userId1#\d+L, userId2#\d+L", plan)
+
+
+def test_seen_movies_are_found_where_a_users_candidates_are(spark):
+    matrix = spark.range(300).selectExpr("cast(id % 20 as int) users_ind", "cast(id div 20 as int) movies_ind", "4.0 rating")
+    neighbours = spark.range(60).selectExpr("cast(id div 4 as int) item", "cast(id % 4 + 1 as int) rank", "cast(id * 7 % 30 as int) neighbour")
+    candidates = recommend.item_candidates(matrix, neighbours)
+    rows = recommend.finish_lists(candidates, matrix)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "users_ind" in plan and not re.search(r"hashpartitioning\(users_ind#\d+, movies_ind", plan)
+    got = sorted(tuple(r) for r in rows.collect())
+    assert got == [(user, pos, movie) for user in range(20) for pos, movie in enumerate((21, 28, 19, 26, 17), start=1)]
