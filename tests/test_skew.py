@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelgraph.operators import item_knn, recommend, user_knn
 from reelgraph.operators.pairs import blocked_join, self_pairs
+from reelgraph.plans import sizing
 from reelgraph.sources.tables import RATINGS_SCHEMA
 
 
@@ -176,3 +177,12 @@ def test_seen_movies_are_found_where_a_users_candidates_are(spark):
     assert "users_ind" in plan and not re.search(r"hashpartitioning\(users_ind#\d+, movies_ind", plan)
     got = sorted(tuple(r) for r in rows.collect())
     assert got == [(user, pos, movie) for user in range(20) for pos, movie in enumerate((21, 28, 19, 26, 17), start=1)]
+
+
+def test_candidates_are_listed_for_a_bounded_number_of_users_at_once(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "by_key", lambda df, key, rows: sizing.by_key(df, key, rows, per_partition=20))
+    matrix = spark.range(300).selectExpr("cast(id as int) users_ind", "cast(id % 5 as int) movies_ind", "4.0 rating")
+    neighbours = spark.range(5).selectExpr("cast(id as int) item", "1 rank", "cast(id + 5 as int) neighbour")
+    candidates = recommend.item_candidates(matrix, neighbours)
+    assert candidates.count() == 300
+    assert candidates.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 60
